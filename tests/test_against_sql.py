@@ -4,7 +4,7 @@ the copy with nulls, repeated rows and repeated keys."""
 import pytest
 
 from fleetlens.duckdb_sql import query_sql
-from fleetlens.operators import fleet
+from fleetlens.operators import fleet, scores
 from tests.compare import assert_same_rows
 
 QUERIES = {
@@ -31,6 +31,18 @@ QUERIES = {
     "daily_alerts_range": fleet.daily_alerts_range,
     "density_heatmap": fleet.density_heatmap,
     "fleet_summary": fleet.fleet_summary,
+    "device_profile": scores.device_profile,
+    "device_score_summary": scores.device_score_summary,
+    "device_daily_scores": scores.device_daily_scores,
+    "device_daily_history": scores.device_daily_history,
+    "device_daily_alerts": scores.device_daily_alerts,
+    "driver_daily_scores_filled": scores.driver_daily_scores_filled,
+    "device_alert_totals": scores.device_alert_totals,
+    "device_score_stats": scores.device_score_stats,
+    "device_activity_calendar": scores.device_activity_calendar,
+    "device_days": scores.device_days,
+    "driver_profile": scores.driver_profile,
+    "device_fleet_comparison": scores.device_fleet_comparison,
 }
 
 
