@@ -4,7 +4,7 @@ the copy with nulls, repeated rows and repeated keys."""
 import pytest
 
 from fleetlens.duckdb_sql import query_sql
-from fleetlens.operators import fleet, scores
+from fleetlens.operators import fleet, gps, scores
 from tests.compare import assert_same_rows
 
 QUERIES = {
@@ -43,6 +43,14 @@ QUERIES = {
     "device_days": scores.device_days,
     "driver_profile": scores.driver_profile,
     "device_fleet_comparison": scores.device_fleet_comparison,
+    "device_latest_point": gps.device_latest_point,
+    "device_gps_aggregate": gps.device_gps_aggregate,
+    "device_gps_quality": gps.device_gps_quality,
+    "device_positions": gps.device_positions,
+    "alert_timeline": gps.alert_timeline,
+    "device_map": gps.device_map,
+    "device_route": gps.device_route,
+    "device_bbox": gps.device_bbox,
 }
 
 
