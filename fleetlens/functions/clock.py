@@ -78,10 +78,15 @@ def clamp(value: int, low: int, high: int) -> int:
     return max(low, min(int(value), high))
 
 
-def on_utc_days(ts: Column | str, first: date | str, last: date | str) -> Column:
-    """``ts`` falls on a UTC day in [first, last], written as an instant range so the
-    bound reaches the Parquet scan."""
+def on_utc_days(ts: Column | str, first: date | str | None, last: date | str | None) -> Column:
+    """``ts`` falls on a UTC day in [first, last] (a None end is open), written as an
+    instant range so the bound reaches the Parquet scan."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    start = datetime.combine(to_day(first), datetime.min.time(), tzinfo=timezone.utc)
-    end = datetime.combine(to_day(last) + timedelta(days=1), datetime.min.time(), tzinfo=timezone.utc)
-    return (c >= F.lit(start)) & (c < F.lit(end))
+    cond = F.lit(True)
+    if first is not None:
+        start = datetime.combine(to_day(first), datetime.min.time(), tzinfo=timezone.utc)
+        cond = cond & (c >= F.lit(start))
+    if last is not None:
+        end = datetime.combine(to_day(last) + timedelta(days=1), datetime.min.time(), tzinfo=timezone.utc)
+        cond = cond & (c < F.lit(end))
+    return cond

@@ -4,7 +4,7 @@ the copy with nulls, repeated rows and repeated keys."""
 import pytest
 
 from fleetlens.duckdb_sql import query_sql
-from fleetlens.operators import fleet, gps, scores
+from fleetlens.operators import fleet, gps, maps, motion, scores
 from tests.compare import assert_same_rows
 
 QUERIES = {
@@ -51,6 +51,15 @@ QUERIES = {
     "device_map": gps.device_map,
     "device_route": gps.device_route,
     "device_bbox": gps.device_bbox,
+    "deceleration_spots": motion.deceleration_spots,
+    "speed_profile": motion.speed_profile,
+    "fleet_hotspots": maps.fleet_hotspots,
+    "hotspot_top20": maps.hotspot_top20,
+    "hotspot_bounds": maps.hotspot_bounds,
+    "hotspot_radius": maps.hotspot_radius,
+    "driver_risk_map": maps.driver_risk_map,
+    "points_analyzed_by_day": maps.points_analyzed_by_day,
+    "points_received_by_day": maps.points_received_by_day,
 }
 
 
