@@ -4,7 +4,7 @@ the copy with nulls, repeated rows and repeated keys."""
 import pytest
 
 from fleetlens.duckdb_sql import query_sql
-from fleetlens.operators import fleet, gps, maps, motion, scores
+from fleetlens.operators import density, display, fleet, gps, maps, motion, scores
 from tests.compare import assert_same_rows
 
 QUERIES = {
@@ -60,6 +60,11 @@ QUERIES = {
     "driver_risk_map": maps.driver_risk_map,
     "points_analyzed_by_day": maps.points_analyzed_by_day,
     "points_received_by_day": maps.points_received_by_day,
+    "nearby_density": density.nearby_density,
+    "day_safety_class": display.day_safety_class,
+    "score_grade": display.score_grade,
+    "severity_breakdown": display.severity_breakdown,
+    "driver_split_pct": display.driver_split_pct,
 }
 
 
