@@ -150,7 +150,7 @@ def device_activity_calendar(tables: Tables, as_of_date: date | str | None = Non
     """Per score row of the last 30 days (``as_of_date - 29`` on): score and alerts."""
     rows = _recent_scores(tables, as_of_date, 29, device_id)
     return rows.select("device_id", "score_date", "current_score",
-                       alerts_of_day().alias("alerts")).orderBy("device_id", "score_date")
+                       alerts_of_day().alias("alerts"))
 
 
 @table_query
@@ -158,8 +158,7 @@ def device_days(tables: Tables, as_of_date: date | str | None = None, device_id:
     """Per score row since ``as_of_date - 30``: the day's alert count.  The column
     keeps the name ``gps_points`` used by the dashboards that read it."""
     rows = _recent_scores(tables, as_of_date, 30, device_id)
-    return rows.select("device_id", "score_date", alerts_of_day().alias("gps_points")).orderBy(
-        "device_id", F.col("score_date").desc())
+    return rows.select("device_id", "score_date", alerts_of_day().alias("gps_points"))
 
 
 @table_query

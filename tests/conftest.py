@@ -43,3 +43,8 @@ def odd_dir():
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="fleetlens-run-")
+
+
+@pytest.fixture(scope="session")
+def mid_dir():
+    return os.path.join(data_root(), "sf0.01")

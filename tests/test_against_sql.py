@@ -4,7 +4,7 @@ the copy with nulls, repeated rows and repeated keys."""
 import pytest
 
 from fleetlens.duckdb_sql import query_sql
-from fleetlens.operators import density, display, fleet, gps, maps, motion, scores
+from fleetlens.operators import density, display, fleet, gps, maps, motion, scores, search
 from tests.compare import assert_same_rows
 
 QUERIES = {
@@ -65,11 +65,12 @@ QUERIES = {
     "score_grade": display.score_grade,
     "severity_breakdown": display.severity_breakdown,
     "driver_split_pct": display.driver_split_pct,
+    "device_search": search.device_search,
 }
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_query_matches_sql(spark, name, folder):
     from tests.conftest import data_root
 

@@ -3,8 +3,8 @@ from fleetlens.operators.trips import trip_candidates
 from tests.compare import assert_same_rows
 
 
-def test_trip_candidates_matches_sql(spark, small_dir):
-    assert_same_rows(trip_candidates(spark, small_dir), small_dir, query_sql("trip_candidates"))
+def test_trip_candidates_matches_sql(spark, mid_dir):
+    assert_same_rows(trip_candidates(spark, mid_dir), mid_dir, query_sql("trip_candidates"))
 
 
 def test_trip_candidates_odd_rows(spark, odd_dir):
