@@ -53,7 +53,7 @@ def normalized_export(spark: SparkSession, folder: str,
     ``<warehouse>/export``) and return what was written."""
     if query is None:
         from fleetlens.operators.maps import driver_risk_map as query
-    path = table_location(spark, EXPORT_TABLE, target)
+    path = table_location(spark, EXPORT_TABLE, target, folder)
     out = normalize_output(query(spark, folder))
     out.write.mode("overwrite").json(path)
     return spark.read.schema(out.schema).json(path)

@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -21,16 +22,26 @@ from pyspark.sql import functions as F
 _LOG = "_versions"
 
 
-def table_location(spark: SparkSession, name: str, target: str | None = None) -> str:
-    """``target`` if given, else ``<warehouse dir>/<name>``."""
+def _suffix(source: str | None) -> str:
+    if not source:
+        return ""
+    return "_" + hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
+
+
+def table_location(spark: SparkSession, name: str, target: str | None = None, source: str | None = None) -> str:
+    """``target`` if given, else ``<warehouse dir>/<name>``; with ``source`` the
+    default name also carries a digest of the source path, so that jobs fed from
+    different source folders keep separate tables."""
     if target:
         return target.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    return f"{warehouse.rstrip('/')}/{name}"
+    return f"{warehouse.rstrip('/')}/{name}{_suffix(source)}"
 
 
-def checkpoint_location(spark: SparkSession, name: str, target: str | None = None) -> str:
-    """``target`` if given, else ``<spark.checkpoint.dir>/<name>``.
+def checkpoint_location(spark: SparkSession, name: str, target: str | None = None,
+                        source: str | None = None) -> str:
+    """``target`` if given, else ``<spark.checkpoint.dir>/<name>`` (with a digest of
+    ``source`` as for ``table_location``).
 
     The shared checkpoint folder must be configured on the session (or set with
     ``SparkContext.setCheckpointDir``); a machine-local default would not survive
@@ -43,7 +54,7 @@ def checkpoint_location(spark: SparkSession, name: str, target: str | None = Non
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError("set spark.checkpoint.dir (a shared folder) or pass a checkpoint path")
-    return f"{root.rstrip('/')}/{name}"
+    return f"{root.rstrip('/')}/{name}{_suffix(source)}"
 
 
 def _new_version() -> str:

@@ -24,8 +24,9 @@ class Tables:
     sampling, no inference), so a query touching one table never lists the others.
     """
 
-    def __init__(self, spark: SparkSession, loader: Callable[[str], DataFrame]):
+    def __init__(self, spark: SparkSession, loader: Callable[[str], DataFrame], source: str | None = None):
         self.spark = spark
+        self.source = source
         self._loader = loader
         self._cache: dict[str, DataFrame] = {}
 
@@ -59,7 +60,7 @@ class Tables:
         def load(name: str) -> DataFrame:
             return spark.read.schema(schemas[name]).parquet(f"{base}/{name}.parquet")
 
-        return cls(spark, load)
+        return cls(spark, load, source=base)
 
     @classmethod
     def jdbc(cls, spark: SparkSession, url: str, properties: dict[str, str],
@@ -78,7 +79,7 @@ class Tables:
                 return spark.read.jdbc(url, name, properties=properties, **split)
             return spark.read.jdbc(url, name, properties=properties)
 
-        return cls(spark, load)
+        return cls(spark, load, source=url)
 
     @classmethod
     def of(cls, spark: SparkSession, gps_points: DataFrame | None = None,
