@@ -43,17 +43,15 @@ def checkpoint_location(spark: SparkSession, name: str, target: str | None = Non
     """``target`` if given, else ``<spark.checkpoint.dir>/<name>`` (with a digest of
     ``source`` as for ``table_location``).
 
-    The shared checkpoint folder must be configured on the session (or set with
-    ``SparkContext.setCheckpointDir``); a machine-local default would not survive
-    the loss of an executor or of the driver host.
+    Checkpoints must sit in shared storage to survive the loss of an executor or
+    of the driver host.  When the session names no checkpoint folder, the shared
+    table folder (``spark.sql.warehouse.dir``) holds them under ``_checkpoints``.
     """
     if target:
         return target.rstrip("/")
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("set spark.checkpoint.dir (a shared folder) or pass a checkpoint path")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     return f"{root.rstrip('/')}/{name}{_suffix(source)}"
 
 
