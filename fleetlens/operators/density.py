@@ -34,16 +34,12 @@ MIN_POINTS = 5
 
 
 def _tiles_of_cells(cells: DataFrame) -> DataFrame:
-    """One row per cell and tile size: (level, tile_lat, tile_lon)."""
-    per_level = [
-        cells.select("*", F.lit(i).alias("level"), tile("lat4", size).alias("tile_lat"),
-                     tile("lon4", size).alias("tile_lon"))
+    """One row per cell and tile size: (level, tile_lat, tile_lon), in one pass."""
+    tiles = F.array(*[
+        F.struct(F.lit(i).alias("level"), tile("lat4", size).alias("tile_lat"), tile("lon4", size).alias("tile_lon"))
         for i, size in enumerate(TILE_SIZES_DEG)
-    ]
-    out = per_level[0]
-    for part in per_level[1:]:
-        out = out.unionByName(part)
-    return out
+    ])
+    return cells.select("*", F.explode(tiles).alias("_t")).select("*", "_t.*").drop("_t")
 
 
 def _tiles_of_boxes(boxes: DataFrame) -> DataFrame:
@@ -63,11 +59,13 @@ def _tiles_of_boxes(boxes: DataFrame) -> DataFrame:
                     F.col("tile_lat").cast("long"), F.col("tile_lon").cast("long")))
 
 
-def nearby_cells(points: DataFrame) -> DataFrame:
-    """Per device box, every fleet cell with points inside it: (device_id,
-    latitude, longitude, devices, points, active_days, latest_date).
+def nearby_cells(points: DataFrame, min_points: int = 0) -> DataFrame:
+    """Per device box, every fleet cell with more than ``min_points`` points inside
+    it: (device_id, latitude, longitude, devices, points, active_days, latest_date).
 
-    ``points``: valid readings (device_id, latitude, longitude, gps_time).
+    ``points``: valid readings (device_id, latitude, longitude, gps_time).  A cell
+    holding ``min_points`` or fewer points in all cannot pass inside any box, so
+    such cells are dropped before the join.
     """
     pts = points.select("device_id", "latitude", "longitude", utc_date("gps_time").alias("day"),
                         cell("latitude", 4).alias("lat4"), cell("longitude", 4).alias("lon4"))
@@ -76,7 +74,8 @@ def nearby_cells(points: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("points"), F.countDistinct("device_id").alias("devices"),
         F.countDistinct("day").alias("active_days"), F.max("day").alias("latest_date"),
         F.min("latitude").alias("lo_lat"), F.max("latitude").alias("hi_lat"),
-        F.min("longitude").alias("lo_lon"), F.max("longitude").alias("hi_lon"))
+        F.min("longitude").alias("lo_lon"), F.max("longitude").alias("hi_lon")
+    ).where(F.col("points") > min_points)
     pairs = (
         _tiles_of_boxes(boxes).withColumnRenamed("device_id", "box_device")
         .join(_tiles_of_cells(cells), ["level", "tile_lat", "tile_lon"])
@@ -97,6 +96,7 @@ def nearby_cells(points: DataFrame) -> DataFrame:
                  F.col("lon4").alias("longitude"))
         .agg(F.countDistinct("pts_device").alias("devices"), F.count(F.lit(1)).alias("points"),
              F.countDistinct("day").alias("active_days"), F.max("day").alias("latest_date"))
+        .where(F.col("points") > min_points)
     )
     return whole.unionByName(partial)
 
@@ -109,7 +109,7 @@ def nearby_density(tables: Tables, as_of: datetime | str | None = None, limit: i
     limit = clamp(limit, 10, 500)
     points = tables.gps_points.where((F.col("gps_time") >= since(as_of, days=30)) & valid_coord()).select(
         "device_id", "latitude", "longitude", "gps_time")
-    cells = nearby_cells(points).where(F.col("points") > MIN_POINTS)
+    cells = nearby_cells(points, MIN_POINTS)
     w = Window.partitionBy("device_id").orderBy(F.col("devices").desc(), F.col("points").desc(),
                                                 F.col("latitude").asc(), F.col("longitude").asc())
     return (cells.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= limit)
