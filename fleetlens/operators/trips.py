@@ -10,43 +10,47 @@ from pyspark.sql import functions as F
 from fleetlens.functions.clock import clamp, seconds_between, since
 from fleetlens.functions.quality import clean_speed
 from fleetlens.functions.rounding import round_half_up
-from fleetlens.functions.series import running_count, with_previous
+from fleetlens.functions.series import CHUNK, with_previous
 from fleetlens.sources.tables import Tables, table_query
 
 TRIP_GAP_SECONDS = 30 * 60
 
 
 def segment_trips(points: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS) -> DataFrame:
-    """Number every device's readings into trips.
+    """Trips of every device, one row per (device_id, trip_id).
 
     Readings are ordered by ``gps_time, event_id`` per device; a trip starts at the
     device's first reading and after every gap strictly longer than
-    ``gap_seconds``.  Adds ``trip_id`` (1, 2, ... per device).
+    ``gap_seconds``; trips are numbered 1, 2, ... per device.
+
+    Trips are first summarised per time chunk ("pieces": a chunk holds the tail
+    of the trip running into it and the trips starting in it), then numbered
+    with a running count over each device's pieces and merged.  Only the small
+    piece table is ever grouped by device alone.
     """
     order = ["gps_time", "event_id"]
-    with_prev = with_previous(points, "device_id", order, ["gps_time"])
-    flagged = with_prev.withColumn(
-        "_new_trip",
-        F.col("prev_gps_time").isNull()
-        | (seconds_between("gps_time", "prev_gps_time") > F.lit(float(gap_seconds))),
-    )
-    return running_count(flagged, "device_id", order, "_new_trip", "trip_id").drop(
-        "_new_trip", "prev_gps_time", "_chunk"
+    paired = with_previous(points, "device_id", order, ["gps_time"])
+    starts = F.col("prev_gps_time").isNull() | (
+        seconds_between("gps_time", "prev_gps_time") > F.lit(float(gap_seconds)))
+    in_chunk = Window.partitionBy("device_id", CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = paired.withColumn("_local", F.sum(starts.cast("int")).over(in_chunk))
+    pieces = local.groupBy("device_id", CHUNK, "_local").agg(
+        F.min("gps_time").alias("start_time"), F.max("gps_time").alias("end_time"),
+        F.count(F.lit(1)).alias("points"), F.sum("device_speed").alias("_speed_sum"),
+        F.count("device_speed").alias("_speed_n"), F.max("device_speed").alias("max_speed"),
+        F.min("latitude").alias("min_lat"), F.max("latitude").alias("max_lat"),
+        F.min("longitude").alias("min_lon"), F.max("longitude").alias("max_lon"),
     )
-
-
-def summarize_trips(numbered: DataFrame) -> DataFrame:
-    """One row per (device_id, trip_id) with span, points, speeds and extent."""
+    # A piece with _local >= 1 begins a trip; _local = 0 continues the previous one.
+    per_device = Window.partitionBy("device_id").orderBy(CHUNK, "_local").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = pieces.withColumn("trip_id", F.sum((F.col("_local") >= 1).cast("long")).over(per_device))
     return numbered.groupBy("device_id", "trip_id").agg(
-        F.min("gps_time").alias("start_time"),
-        F.max("gps_time").alias("end_time"),
-        F.count(F.lit(1)).alias("points"),
-        round_half_up(F.avg("device_speed"), 2).alias("avg_speed"),
-        F.max("device_speed").alias("max_speed"),
-        F.min("latitude").alias("min_lat"),
-        F.max("latitude").alias("max_lat"),
-        F.min("longitude").alias("min_lon"),
-        F.max("longitude").alias("max_lon"),
+        F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"),
+        F.sum("points").alias("points"),
+        round_half_up(F.sum("_speed_sum") / F.sum("_speed_n"), 2).alias("avg_speed"),
+        F.max("max_speed").alias("max_speed"),
+        F.min("min_lat").alias("min_lat"), F.max("max_lat").alias("max_lat"),
+        F.min("min_lon").alias("min_lon"), F.max("max_lon").alias("max_lon"),
     )
 
 
@@ -65,12 +69,10 @@ def trip_candidates(tables: Tables, as_of: datetime | str | None = None, limit:
         .where((F.col("gps_time") >= since(as_of, days=30)) & clean_speed())
         .select("device_id", "event_id", "gps_time", "device_speed", "latitude", "longitude")
     )
-    trips = summarize_trips(segment_trips(points))
     newest = Window.partitionBy("device_id").orderBy(F.col("start_time").desc(), F.col("trip_id").desc())
     return (
-        trips.withColumn("_rank", F.row_number().over(newest))
+        segment_trips(points).withColumn("_rank", F.row_number().over(newest))
         .where(F.col("_rank") <= limit)
-        .drop("_rank")
-        .select("device_id", F.col("trip_id").cast("long"), "start_time", "end_time", "points",
+        .select("device_id", "trip_id", "start_time", "end_time", "points",
                 "avg_speed", "max_speed", "min_lat", "max_lat", "min_lon", "max_lon")
     )

@@ -3,7 +3,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.series import running_count, with_previous
+from fleetlens.functions.series import with_previous
+from fleetlens.operators.trips import segment_trips
 
 
 def _rows():
@@ -29,11 +30,15 @@ def test_with_previous_equals_plain_lag(spark):
     assert sorted(got.select(*want.columns).collect()) == sorted(want.collect())
 
 
-def test_running_count_equals_plain_sum(spark):
+def test_segment_trips_equal_plain_windows(spark):
     df = spark.createDataFrame(_rows(), "device_id string, event_id long, gps_time timestamp, v double")
-    order = ["gps_time", "event_id"]
-    staged = with_previous(df, "device_id", order, ["v"], chunk_seconds=60).withColumn("flag", F.col("v") < 3)
-    got = running_count(staged, "device_id", order, "flag", "n").select("event_id", "n")
-    w = Window.partitionBy("device_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    want = df.withColumn("n", F.sum((F.col("v") < 3).cast("long")).over(w)).select("event_id", "n")
+    points = df.select("device_id", "event_id", "gps_time", F.col("v").alias("device_speed"),
+                       F.lit(1.0).alias("latitude"), F.lit(2.0).alias("longitude"))
+    got = segment_trips(points, gap_seconds=20).select("device_id", "trip_id", "start_time", "end_time", "points")
+    w = Window.partitionBy("device_id").orderBy("gps_time", "event_id")
+    gap = F.unix_micros("gps_time") - F.unix_micros(F.lag("gps_time").over(w))
+    flagged = df.withColumn("_new", F.coalesce(gap > 20_000_000, F.lit(True)).cast("long"))
+    numbered = flagged.withColumn("trip_id", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    want = numbered.groupBy("device_id", "trip_id").agg(
+        F.min("gps_time").alias("start_time"), F.max("gps_time").alias("end_time"), F.count(F.lit(1)).alias("points"))
     assert sorted(got.collect()) == sorted(want.collect())
