@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.clock import utc_date
 from fleetlens.sources.tables import Tables, table_query
 
-DISTINCT_RSD = 0.02  # bound on the relative standard error of the distinct-count sketch
+DISTINCT_RSD = 0.01  # relative standard error of the distinct-count sketch (stated bound: 2%)
 QUANTILE_ACCURACY = 1000  # rank error at most count / 1000
 
 
