@@ -39,6 +39,17 @@ def known_alert(alert: str = "alert") -> Column:
     return F.col(alert).isin(*ALERT_CODES)
 
 
+def alert_code(name: str) -> str:
+    """Alert code of a code or a display name ('Harsh Braking' -> 'HB'); unknown
+    names raise ValueError."""
+    if name in ALERT_NAMES:
+        return name
+    for code, full in ALERT_NAMES.items():
+        if full.lower() == name.strip().lower():
+            return code
+    raise ValueError(f"unknown alert type {name!r}")
+
+
 def alert_name(alert: str = "alert") -> Column:
     """Display name of an alert code, null for anything else."""
     c = F.col(alert)

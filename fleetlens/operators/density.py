@@ -59,7 +59,7 @@ def _tiles_of_boxes(boxes: DataFrame) -> DataFrame:
                     F.col("tile_lat").cast("long"), F.col("tile_lon").cast("long")))
 
 
-def nearby_cells(points: DataFrame, min_points: int = 0) -> DataFrame:
+def nearby_cells(points: DataFrame, min_points: int = 0, device_id: str | None = None) -> DataFrame:
     """Per device box, every fleet cell with more than ``min_points`` points inside
     it: (device_id, latitude, longitude, devices, points, active_days, latest_date).
 
@@ -69,7 +69,7 @@ def nearby_cells(points: DataFrame, min_points: int = 0) -> DataFrame:
     """
     pts = points.select("device_id", "latitude", "longitude", utc_date("gps_time").alias("day"),
                         cell("latitude", 4).alias("lat4"), cell("longitude", 4).alias("lon4"))
-    boxes = device_boxes(pts)
+    boxes = device_boxes(pts if device_id is None else pts.where(F.col("device_id") == device_id))
     cells = pts.groupBy("lat4", "lon4").agg(
         F.count(F.lit(1)).alias("points"), F.countDistinct("device_id").alias("devices"),
         F.countDistinct("day").alias("active_days"), F.max("day").alias("latest_date"),
@@ -102,14 +102,16 @@ def nearby_cells(points: DataFrame, min_points: int = 0) -> DataFrame:
 
 
 @table_query
-def nearby_density(tables: Tables, as_of: datetime | str | None = None, limit: int = 200) -> DataFrame:
+def nearby_density(tables: Tables, as_of: datetime | str | None = None, limit: int = 200,
+                   device_id: str | None = None) -> DataFrame:
     """Per device, the busiest fleet cells inside its 30-day bounding box (widened by
     0.08 degrees): cells with more than 5 points, ``limit`` (10-500) per device by
-    distinct devices, then points."""
+    distinct devices, then points.  ``device_id`` narrows the boxes to one device;
+    the cells always count the whole fleet."""
     limit = clamp(limit, 10, 500)
     points = tables.gps_points.where((F.col("gps_time") >= since(as_of, days=30)) & valid_coord()).select(
         "device_id", "latitude", "longitude", "gps_time")
-    cells = nearby_cells(points, MIN_POINTS)
+    cells = nearby_cells(points, MIN_POINTS, device_id)
     w = Window.partitionBy("device_id").orderBy(F.col("devices").desc(), F.col("points").desc(),
                                                 F.col("latitude").asc(), F.col("longitude").asc())
     return (cells.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= limit)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import clamp, days_before, on_utc_days, since, to_day, utc_date, utc_hour
-from fleetlens.functions.quality import known_alert, overspeed, valid_coord
+from fleetlens.functions.quality import alert_code, known_alert, overspeed, valid_coord
 from fleetlens.functions.rounding import round_half_even, round_half_up
 from fleetlens.sources.tables import Tables, table_query
 
@@ -244,10 +244,14 @@ def hourly_distribution(tables: Tables, as_of: datetime | str | None = None) ->
 
 
 @table_query
-def speed_distribution(tables: Tables, as_of: datetime | str | None = None) -> DataFrame:
-    """Speed at alert in 10 km/h buckets (half to even) per alert type, last 7 days."""
+def speed_distribution(tables: Tables, as_of: datetime | str | None = None,
+                       alert_type: str | None = None) -> DataFrame:
+    """Speed at alert in 10 km/h buckets (half to even) per alert type, last 7 days;
+    ``alert_type`` (code or display name) keeps one type."""
     rows = tables.gps_points.where(
         (F.col("gps_time") >= since(as_of, days=7)) & known_alert() & F.col("device_speed").between(0.0, 200.0))
+    if alert_type is not None:
+        rows = rows.where(F.col("alert") == alert_code(alert_type))
     bucket = (F.bround(F.col("device_speed") / 10.0, 0) * 10).cast("int")
     return (rows.groupBy("alert", bucket.alias("speed_bucket")).agg(F.count(F.lit(1)).alias("events"))
             .orderBy("alert", "speed_bucket"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import clamp, on_utc_days, since, to_day, to_instant, utc_date
 from fleetlens.functions.geo import cell
-from fleetlens.functions.quality import known_alert, valid_coord
+from fleetlens.functions.quality import alert_code, known_alert, valid_coord
 from fleetlens.functions.rounding import round_half_up
 from fleetlens.operators.fleet import DEFAULT_FROM_DATE, DEFAULT_TO_DATE
 from fleetlens.operators.gps import latest_point_rows
@@ -50,9 +50,13 @@ def top_cells(cells: DataFrame, limit: int) -> DataFrame:
 
 @table_query
 def fleet_hotspots(tables: Tables, as_of: datetime | str | None = None, limit: int = 200,
-                   summary: DataFrame | None = None) -> DataFrame:
-    """Top hotspot cells per alert code (``limit`` clamped to 50-500)."""
-    return top_cells(_cells(tables, as_of, summary), clamp(limit, 50, 500))
+                   summary: DataFrame | None = None, alert_type: str | None = None) -> DataFrame:
+    """Top hotspot cells per alert code (``limit`` clamped to 50-500); ``alert_type``
+    (code or display name) keeps one code, which prunes the summary's partitions."""
+    cells = _cells(tables, as_of, summary)
+    if alert_type is not None:
+        cells = cells.where(F.col("alert") == alert_code(alert_type))
+    return top_cells(cells, clamp(limit, 50, 500))
 
 
 @table_query

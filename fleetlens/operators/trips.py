@@ -55,7 +55,8 @@ def segment_trips(points: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS) -> Dat
 
 
 @table_query
-def trip_candidates(tables: Tables, as_of: datetime | str | None = None, limit: int = 100) -> DataFrame:
+def trip_candidates(tables: Tables, as_of: datetime | str | None = None, limit: int = 100,
+                    device_id: str | None = None) -> DataFrame:
     """Per device, trips of the last 30 days split at idle gaps over 30 minutes.
 
     Readings with a clean speed (0-180 km/h) dated ``as_of - 30 days`` or later
@@ -64,8 +65,9 @@ def trip_candidates(tables: Tables, as_of: datetime | str | None = None, limit:
     (clamped to 1-500) by start time.
     """
     limit = clamp(limit, 1, 500)
+    source = tables.gps_points if device_id is None else tables.gps_points.where(F.col("device_id") == device_id)
     points = (
-        tables.gps_points
+        source
         .where((F.col("gps_time") >= since(as_of, days=30)) & clean_speed())
         .select("device_id", "event_id", "gps_time", "device_speed", "latitude", "longitude")
     )
