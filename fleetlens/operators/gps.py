@@ -14,6 +14,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.filters import for_device
 from fleetlens.functions.clock import clamp, on_utc_days, since, utc_date
 from fleetlens.functions.quality import MAX_CLEAN_SPEED, alert_name, has_coord, known_alert, overspeed, valid_coord
 from fleetlens.functions.rounding import round_half_up
@@ -28,9 +29,6 @@ ROUTE_JUMP_DEG = 0.30
 ROUTE_JITTER_DEG = 0.00015
 
 
-def _for_device(df: DataFrame, device_id: str | None) -> DataFrame:
-    return df if device_id is None else df.where(F.col("device_id") == device_id)
-
 
 def newest_first(n: int, *, oldest: bool = False) -> Column:
     """``row_number`` per device by time (newest first unless ``oldest``), for ``<= n`` cuts."""
@@ -51,7 +49,7 @@ def latest_point_rows(points: DataFrame, cols: list[str]) -> DataFrame:
 @table_query
 def device_latest_point(tables: Tables, device_id: str | None = None) -> DataFrame:
     """Each device's latest GPS point (no time bound) with its speed and overspeed flag."""
-    latest = latest_point_rows(_for_device(tables.gps_points, device_id), ["gps_time", "device_speed"])
+    latest = latest_point_rows(for_device(tables.gps_points, device_id), ["gps_time", "device_speed"])
     return latest.select(
         "device_id",
         F.col("gps_time").alias("latest_time"),
@@ -63,7 +61,7 @@ def device_latest_point(tables: Tables, device_id: str | None = None) -> DataFra
 
 
 def _last_30_days(tables: Tables, as_of, device_id: str | None) -> DataFrame:
-    return _for_device(tables.gps_points, device_id).where(F.col("gps_time") >= since(as_of, days=30))
+    return for_device(tables.gps_points, device_id).where(F.col("gps_time") >= since(as_of, days=30))
 
 
 @table_query
@@ -115,7 +113,7 @@ def device_positions(tables: Tables, as_of: datetime | str | None = None, limit:
 def alert_timeline(tables: Tables, as_of: datetime | str | None = None, device_id: str | None = None) -> DataFrame:
     """Per device, its 200 newest alert points of 7 days with type name and display
     text such as ``Harsh Braking — 43 km/h`` (speed rounded half to even)."""
-    rows = _for_device(tables.gps_points, device_id).where(
+    rows = for_device(tables.gps_points, device_id).where(
         (F.col("gps_time") >= since(as_of, days=7)) & known_alert() & has_coord())
     speed = F.coalesce(F.col("device_speed"), F.lit(0.0))
     return (
@@ -130,7 +128,7 @@ def alert_timeline(tables: Tables, as_of: datetime | str | None = None, device_i
 def _map_rows(tables: Tables, as_of, day, device_id: str | None) -> DataFrame:
     """Map points per device with ``_rank`` in display order: the 500 oldest of a UTC
     day, or without a day the 500 newest of the last 24 hours."""
-    rows = _for_device(tables.gps_points, device_id).where(has_coord())
+    rows = for_device(tables.gps_points, device_id).where(has_coord())
     if day is not None:
         rows = rows.where(on_utc_days("gps_time", day, day))
         rank = newest_first(MAP_POINTS, oldest=True)

@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.filters import for_device
 from fleetlens.functions.clock import clamp, days_before
 from fleetlens.functions.rounding import round_half_up
 from fleetlens.sources.schemas import SEVERITY_COLUMNS
@@ -22,9 +23,6 @@ SCORE_ROW_COLUMNS = ["device_id", "score_date", "current_score", "total_hb", "to
                      *SEVERITY_COLUMNS, "total_deductions"]
 
 
-def _for_device(df: DataFrame, device_id: str | None) -> DataFrame:
-    return df if device_id is None else df.where(F.col("device_id") == device_id)
-
 
 def newest_score_rows(scores: DataFrame, rows: int) -> DataFrame:
     """Each device's ``rows`` newest score rows: score_date desc, then updated_at
@@ -43,13 +41,13 @@ def alerts_of_day() -> Column:
 @table_query
 def device_profile(tables: Tables, device_id: str | None = None) -> DataFrame:
     """Behaviour profile rows, all devices or one."""
-    return _for_device(tables.device_behaviour_profile, device_id)
+    return for_device(tables.device_behaviour_profile, device_id)
 
 
 @table_query
 def device_score_summary(tables: Tables, device_id: str | None = None) -> DataFrame:
     """Per device: span and statistics of all its daily score rows and alert sums."""
-    return _for_device(tables.driver_daily_scores, device_id).groupBy("device_id").agg(
+    return for_device(tables.driver_daily_scores, device_id).groupBy("device_id").agg(
         F.min("score_date").alias("first_date"),
         F.max("score_date").alias("last_date"),
         F.count(F.lit(1)).alias("days"),
@@ -67,7 +65,7 @@ def device_score_summary(tables: Tables, device_id: str | None = None) -> DataFr
 def device_daily_scores(tables: Tables, days: int = 30, device_id: str | None = None) -> DataFrame:
     """Per device, its ``days`` newest score rows (clamped 1-120) with all severities."""
     days = clamp(days, 1, 120)
-    rows = newest_score_rows(_for_device(tables.driver_daily_scores, device_id), days)
+    rows = newest_score_rows(for_device(tables.driver_daily_scores, device_id), days)
     return rows.select(*SCORE_ROW_COLUMNS)
 
 
@@ -81,7 +79,7 @@ def device_daily_history(tables: Tables, days: int = 30, device_id: str | None =
 @table_query
 def device_daily_alerts(tables: Tables, device_id: str | None = None) -> DataFrame:
     """Per device, the daily alert series of its 30 newest score rows, null as 0."""
-    rows = newest_score_rows(_for_device(tables.driver_daily_scores, device_id), 30)
+    rows = newest_score_rows(for_device(tables.driver_daily_scores, device_id), 30)
     return rows.select(
         "device_id", "score_date",
         F.coalesce("total_hb", F.lit(0)).alias("harsh_braking"),
@@ -93,7 +91,7 @@ def device_daily_alerts(tables: Tables, device_id: str | None = None) -> DataFra
 @table_query
 def driver_daily_scores_filled(tables: Tables, device_id: str | None = None) -> DataFrame:
     """Per device, its 30 newest score rows with null severity counts shown as 0."""
-    rows = newest_score_rows(_for_device(tables.driver_daily_scores, device_id), 30)
+    rows = newest_score_rows(for_device(tables.driver_daily_scores, device_id), 30)
     return rows.select(
         "device_id", "score_date", "current_score", "total_hb", "total_ha", "total_rt",
         *[F.coalesce(c, F.lit(0)).alias(c) for c in SEVERITY_COLUMNS],
@@ -102,7 +100,7 @@ def driver_daily_scores_filled(tables: Tables, device_id: str | None = None) ->
 
 
 def _recent_scores(tables: Tables, as_of_date, days_back: int, device_id: str | None) -> DataFrame:
-    return _for_device(tables.driver_daily_scores, device_id).where(
+    return for_device(tables.driver_daily_scores, device_id).where(
         F.col("score_date") >= days_before(as_of_date, days_back))
 
 
@@ -164,7 +162,7 @@ def device_days(tables: Tables, as_of_date: date | str | None = None, device_id:
 @table_query
 def driver_profile(tables: Tables, device_id: str | None = None) -> DataFrame:
     """Per profile: averages to 1 decimal and rates to 2 decimals (half away from zero)."""
-    p = _for_device(tables.device_behaviour_profile, device_id)
+    p = for_device(tables.device_behaviour_profile, device_id)
     return p.select(
         "device_id", "risk_category", "score_today",
         round_half_up("score_7day_avg", 1).alias("score_7day_avg"),
@@ -207,7 +205,7 @@ def device_fleet_comparison(tables: Tables, device_id: str | None = None) -> Dat
         F.coalesce(F.sum("_n").over(Window.orderBy("current_score")
                                     .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_below"),
     )
-    device_rows = _for_device(day_rows, device_id).select(
+    device_rows = for_device(day_rows, device_id).select(
         "device_id", "score_date", F.col("current_score").alias("device_score"),
         F.col("total_deductions").alias("device_deductions"))
     return (

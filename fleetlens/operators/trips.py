@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.filters import for_device
 from fleetlens.functions.clock import clamp, seconds_between, since
 from fleetlens.functions.quality import clean_speed
 from fleetlens.functions.rounding import round_half_up
@@ -65,7 +66,7 @@ def trip_candidates(tables: Tables, as_of: datetime | str | None = None, limit:
     (clamped to 1-500) by start time.
     """
     limit = clamp(limit, 1, 500)
-    source = tables.gps_points if device_id is None else tables.gps_points.where(F.col("device_id") == device_id)
+    source = for_device(tables.gps_points, device_id)
     points = (
         source
         .where((F.col("gps_time") >= since(as_of, days=30)) & clean_speed())
