@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.filters import for_device
-from fleetlens.functions.clock import clamp, seconds_between, since
+from fleetlens.functions.clock import clamp, seconds_between, since, utc_date
 from fleetlens.functions.quality import clean_speed
 from fleetlens.functions.rounding import round_half_up
 from fleetlens.functions.series import CHUNK, with_previous
@@ -79,3 +79,22 @@ def trip_candidates(tables: Tables, as_of: datetime | str | None = None, limit:
         .select("device_id", "trip_id", "start_time", "end_time", "points",
                 "avg_speed", "max_speed", "min_lat", "max_lat", "min_lon", "max_lon")
     )
+
+
+@table_query
+def trip_day_summary(tables: Tables, as_of: datetime | str | None = None, device_id: str | None = None) -> DataFrame:
+    """Per device and UTC day of trip start over the last 30 days: trips started,
+    driving seconds (sum of trip spans), points and the longest trip in seconds.
+    Trips are those of ``trip_candidates`` (all of them, not only the newest)."""
+    points = (
+        for_device(tables.gps_points, device_id)
+        .where((F.col("gps_time") >= since(as_of, days=30)) & clean_speed())
+        .select("device_id", "event_id", "gps_time", "device_speed", "latitude", "longitude")
+    )
+    span = seconds_between("end_time", "start_time")
+    return segment_trips(points).groupBy("device_id", utc_date("start_time").alias("trip_date")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(span).alias("driving_seconds"),
+        F.sum("points").alias("points"),
+        F.max(span).alias("longest_trip_seconds"),
+    )

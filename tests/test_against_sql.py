@@ -4,7 +4,7 @@ the copy with nulls, repeated rows and repeated keys."""
 import pytest
 
 from fleetlens.duckdb_sql import query_sql
-from fleetlens.operators import density, display, fleet, gps, maps, motion, scores, search
+from fleetlens.operators import density, display, fleet, gps, maps, motion, scores, search, trips
 from fleetlens.plans import ingest, rollups
 from fleetlens.streaming import jobs
 from tests.compare import assert_same_rows
@@ -69,6 +69,7 @@ QUERIES = {
     "driver_split_pct": display.driver_split_pct,
     "device_search": search.device_search,
     "route_endpoints": display.route_endpoints,
+    "trip_day_summary": trips.trip_day_summary,
     "gps_points_ingest": ingest.gps_points_ingest,
     "daily_scores_load": ingest.daily_scores_load,
     "behaviour_profiles_load": ingest.behaviour_profiles_load,

@@ -38,3 +38,23 @@ def test_score_quantiles_rank_error(spark, odd_dir):
             target = p * len(values)
             # the returned value's rank range must come within 1% of n (plus one row) of the target rank
             assert lo - 0.01 * len(values) - 1 <= target <= hi + 0.01 * len(values) + 1
+
+
+def test_receipt_delay_daily(spark, odd_dir):
+    from fleetlens.operators.quality import receipt_delay_daily
+
+    rows = {r["received_date"]: r for r in receipt_delay_daily(spark, odd_dir).collect()}
+    exact = duckdb.sql(
+        f"SELECT CAST(timezone('UTC', received_at) AS DATE) d, COUNT(*), "
+        f"COUNT(*) FILTER (WHERE epoch(received_at - gps_time) > 600), "
+        f"COUNT(*) FILTER (WHERE epoch(received_at - gps_time) < 0), LIST(epoch(received_at - gps_time)) "
+        f"FROM read_parquet('{odd_dir}/gps_points.parquet') GROUP BY 1").fetchall()
+    assert len(rows) == len(exact)
+    for d, n, late, ahead, delays in exact:
+        r = rows[d]
+        assert (r["rows"], r["late_rows"], r["ahead_rows"]) == (n, late, ahead)
+        values = sorted(delays)
+        for p, name in ((0.5, "p50_delay_seconds"), (0.95, "p95_delay_seconds")):
+            lo = sum(1 for x in values if x < r[name])
+            hi = sum(1 for x in values if x <= r[name])
+            assert lo - 0.001 * n - 1 <= p * n <= hi + 0.001 * n + 1
