@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DateType, DecimalType, StructType, TimestampNTZType, TimestampType
 
-from fleetlens.sources.storage import table_location
+from fleetlens.sources.storage import publish, table_location
 
 EXPORT_TABLE = "export"
 
@@ -49,11 +49,11 @@ def normalized_export(spark: SparkSession, folder: str,
                       query: Callable[[SparkSession, str], DataFrame] | None = None,
                       target: str | None = None) -> DataFrame:
     """Run ``query`` (default: the driver risk map) over the tables in ``folder``,
-    write its normalized rows as JSON lines to ``target`` (default
-    ``<warehouse>/export``) and return what was written."""
+    write its normalized rows as JSON lines as a new version under ``target``
+    (default ``<warehouse>/export``) and return what was written."""
     if query is None:
         from fleetlens.operators.maps import driver_risk_map as query
-    path = table_location(spark, EXPORT_TABLE, target, folder)
+    root = table_location(spark, EXPORT_TABLE, target, folder)
     out = normalize_output(query(spark, folder))
-    out.write.mode("overwrite").json(path)
-    return spark.read.schema(out.schema).json(path)
+    folder_out = publish(out, root, write=lambda path: out.write.mode("errorifexists").json(path))
+    return spark.read.schema(out.schema).json(folder_out)

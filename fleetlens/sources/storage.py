@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,19 +61,25 @@ def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def publish(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
+def publish(df: DataFrame, root: str, partition_by: list[str] | None = None,
+            write: Callable[[str], None] | None = None) -> str:
     """Write ``df`` as a new version of the table at ``root`` and make it current.
 
     Returns the version folder.  The data commit finishes before the version is
     logged, so ``read_current`` sees either the old or the new table, never a mix.
+    Nothing is overwritten or deleted.  ``write(folder)`` replaces the plain
+    Parquet write when a table needs its own layout.
     """
     spark = df.sparkSession
     version = _new_version()
     folder = f"{root}/version={version}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(folder)
+    if write is not None:
+        write(folder)
+    else:
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(folder)
     (spark.createDataFrame([(version, folder)], "version string, folder string")
      .coalesce(1).write.mode("append").json(f"{root}/{_LOG}"))
     return folder

@@ -6,6 +6,7 @@ import duckdb
 
 from fleetlens.plans import export, ingest, rollups
 from fleetlens.plans.views import device_full_analysis, device_summary, driver_score
+from fleetlens.sources.storage import read_current
 from tests.compare import assert_same_rows, normalized
 
 
@@ -22,7 +23,8 @@ def test_points_ingest_collapses_replays_and_flags(spark, odd_dir, scratch_dir):
     first = normalized([tuple(r) for r in table.collect()])
     again = ingest.gps_points_ingest(spark, odd_dir, target=target)
     assert normalized([tuple(r) for r in again.collect()]) == first
-    assert os.path.isdir(os.path.join(target, "_load_report"))
+    reports = spark.read.json(os.path.join(target, "_load_reports")).collect()
+    assert len(reports) == 2 and '"rows": ' in reports[0]["report"]
 
 
 def test_daily_scores_load_keeps_latest_version_and_is_idempotent(spark, odd_dir, scratch_dir):
@@ -47,7 +49,7 @@ def test_profiles_load_rejects_bad_keys(spark, odd_dir, scratch_dir):
     bad.write.parquet(f"{folder}/device_behaviour_profile.parquet")
     loaded = ingest.behaviour_profiles_load(spark, folder, target=os.path.join(scratch_dir, "profiles2"))
     assert loaded.count() == src.count() - 1
-    assert spark.read.parquet(os.path.join(scratch_dir, "profiles2_rejected")).count() == 3
+    assert read_current(spark, os.path.join(scratch_dir, "profiles2_rejected")).count() == 3
 
 
 def test_rollups(spark, odd_dir, scratch_dir):
