@@ -1,6 +1,6 @@
 """Clock and calendar helpers.
 
-Operators never read the wall clock: the reference instant ``as_of`` is a
+Operators never read the wall clock: the instant ``as_of`` standing for "now" is a
 parameter, so that a result can be reproduced.  Look-backs have a lower bound
 only -- readings dated after ``as_of`` (device clocks running ahead) still count.
 

@@ -77,6 +77,7 @@ QUERIES = {
     "daily_points_rollup": rollups.daily_points_rollup,
     "latest_position_rollup": rollups.latest_position_rollup,
     "hotspot_summary_refresh": rollups.hotspot_summary_refresh,
+    "alert_points_rollup": rollups.alert_points_rollup,
     "stream_gps_ingest": jobs.stream_gps_ingest,
     "stream_hotspot_refresh": jobs.stream_hotspot_refresh,
 }

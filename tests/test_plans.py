@@ -99,3 +99,16 @@ def test_composite_views_run(spark, small_dir):
     assert {"daily_history", "alert_totals", "fleet_comparison", "score_stats", "activity_calendar",
             "gps_quality"} <= set(full.columns)
     assert full.count() >= 1
+
+
+def test_alert_subset_gives_the_same_alert_views(spark, odd_dir, scratch_dir):
+    from fleetlens.operators import fleet, gps, maps
+    from fleetlens.sources.tables import Tables
+
+    subset = rollups.alert_points_rollup(spark, odd_dir, target=os.path.join(scratch_dir, "alerts"))
+    full = Tables.parquet(spark, odd_dir)
+    small = Tables.of(spark, gps_points=subset)
+    for query in (gps.alert_timeline, maps.fleet_hotspots, fleet.hourly_distribution, fleet.speed_distribution):
+        a = normalized([tuple(r) for r in query(full).collect()])
+        b = normalized([tuple(r) for r in query(small).collect()])
+        assert a == b and len(a) > 0
