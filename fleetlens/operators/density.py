@@ -30,6 +30,7 @@ from fleetlens.sources.tables import Tables, table_query
 
 TILE_SIZES_DEG = (0.1, 1.0, 10.0, 360.0)
 MAX_TILES_PER_BOX = 64
+TILE_MARGIN_DEG = 0.0001
 MIN_POINTS = 5
 
 
@@ -43,17 +44,22 @@ def _tiles_of_cells(cells: DataFrame) -> DataFrame:
 
 
 def _tiles_of_boxes(boxes: DataFrame) -> DataFrame:
-    """Each box's tiles at the coarsest level where it spans few enough tiles."""
+    """Each box's tiles at the coarsest level where it spans few enough tiles.
+
+    The tile range covers the box widened by ``TILE_MARGIN_DEG`` (more than half a
+    cell), so every cell with a point inside the box is found even when its
+    rounded coordinate lies just outside, or falls on a tile border."""
+    lo_lat, hi_lat = F.col("min_lat") - TILE_MARGIN_DEG, F.col("max_lat") + TILE_MARGIN_DEG
+    lo_lon, hi_lon = F.col("min_lon") - TILE_MARGIN_DEG, F.col("max_lon") + TILE_MARGIN_DEG
     level = F.lit(len(TILE_SIZES_DEG) - 1)
     for i in reversed(range(len(TILE_SIZES_DEG) - 1)):
         size = TILE_SIZES_DEG[i]
-        n = ((tile("max_lat", size) - tile("min_lat", size) + 1)
-             * (tile("max_lon", size) - tile("min_lon", size) + 1))
+        n = (tile(hi_lat, size) - tile(lo_lat, size) + 1) * (tile(hi_lon, size) - tile(lo_lon, size) + 1)
         level = F.when(n <= MAX_TILES_PER_BOX, F.lit(i)).otherwise(level)
     staged = boxes.withColumn("level", level)
     size_of = F.element_at(F.array(*[F.lit(s) for s in TILE_SIZES_DEG]), F.col("level") + 1)
-    lat_tiles = F.sequence(F.floor(F.col("min_lat") / size_of), F.floor(F.col("max_lat") / size_of))
-    lon_tiles = F.sequence(F.floor(F.col("min_lon") / size_of), F.floor(F.col("max_lon") / size_of))
+    lat_tiles = F.sequence(F.floor(lo_lat / size_of), F.floor(hi_lat / size_of))
+    lon_tiles = F.sequence(F.floor(lo_lon / size_of), F.floor(hi_lon / size_of))
     return (staged.withColumn("tile_lat", F.explode(lat_tiles)).withColumn("tile_lon", F.explode(lon_tiles))
             .select("device_id", "min_lat", "max_lat", "min_lon", "max_lon", "level",
                     F.col("tile_lat").cast("long"), F.col("tile_lon").cast("long")))

@@ -211,3 +211,57 @@ def test_day_safety_class(spark):
     sc = score_rows(spark, [{"score_date": date(2025, 3, d), "total_hb": n} for d, n in ((1, 0), (2, 3), (3, 4))])
     got = {r["alerts"]: r["day_class"] for r in display.day_safety_class(tables(spark, sc=sc)).collect()}
     assert got == {0: "safe", 3: "mild", 4: "bad"}
+
+
+def test_nearby_cells_exact_against_brute_force(spark):
+    """Random made-up points of four devices (one spread wide, one with points exactly
+    on tile borders) against a direct count per box and cell."""
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from fleetlens.operators.density import nearby_cells
+
+    rnd = random.Random(7)
+    rows, eid = [], 0
+    centers = {"a": (12.3, 77.5), "b": (12.3002, 77.5003), "c": (12.29, 77.49), "d": (0.0, 0.0)}
+    for dev, (clat, clon) in centers.items():
+        for _ in range(150):
+            eid += 1
+            lat = round(clat + rnd.uniform(-0.002, 0.002), 6)
+            lon = round(clon + rnd.uniform(-0.002, 0.002), 6)
+            rows.append({"device_id": dev, "event_id": eid, "latitude": lat, "longitude": lon,
+                         "gps_time": T0 + timedelta(minutes=rnd.randint(0, 3000))})
+    for lat in (12.3, 12.2, 12.29995, 12.30005):  # on and around tile borders
+        eid += 1
+        rows.append({"device_id": "c", "event_id": eid, "latitude": lat, "longitude": 77.5, "gps_time": T0})
+    # Device f's box starts at 12.5 - 0.08; device g's cell 12.42 straddles that edge.
+    extra = [("f", 12.5), ("g", 12.41998), ("g", 12.42002), ("g", 12.42001), ("g", 12.41996)]
+    for dev, lat in extra:
+        eid += 1
+        rows.append({"device_id": dev, "event_id": eid, "latitude": lat, "longitude": 77.5, "gps_time": T0})
+    df = gps_rows(spark, rows)
+    got = {(r["device_id"], r["latitude"], r["longitude"]): (r["devices"], r["points"], r["active_days"])
+           for r in nearby_cells(df.select("device_id", "latitude", "longitude", "gps_time")).collect()}
+
+    def r4(x):
+        return float(Decimal(repr(x)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP))
+
+    boxes = {}
+    for r in rows:
+        b = boxes.setdefault(r["device_id"], [90.0, -90.0, 180.0, -180.0])
+        b[0], b[1] = min(b[0], r["latitude"]), max(b[1], r["latitude"])
+        b[2], b[3] = min(b[2], r["longitude"]), max(b[3], r["longitude"])
+    want = {}
+    for dev, (a, b, c, d) in boxes.items():
+        a, b, c, d = a - 0.08, b + 0.08, c - 0.08, d + 0.08
+        acc = {}
+        for r in rows:
+            if a <= r["latitude"] <= b and c <= r["longitude"] <= d:
+                key = (dev, r4(r["latitude"]), r4(r["longitude"]))
+                devs, n, days = acc.get(key, (set(), 0, set()))
+                devs.add(r["device_id"])
+                days.add(r["gps_time"].date())
+                acc[key] = (devs, n + 1, days)
+        want.update({k: (len(v[0]), v[1], len(v[2])) for k, v in acc.items()})
+    assert got == want
+    assert ("f", 12.42, 77.5) in got and got[("f", 12.42, 77.5)][1] < 4
