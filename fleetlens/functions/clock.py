@@ -44,9 +44,17 @@ def to_day(value: date | str | None, default: date = DEFAULT_AS_OF_DATE) -> date
     return value
 
 
-def since(as_of: datetime | str | None, **delta) -> Column:
-    """Literal instant ``as_of - delta``, for a pushed-down lower time bound."""
-    return F.lit(to_instant(as_of) - timedelta(**delta))
+def recent(df, as_of: datetime | str | None, **delta):
+    """Rows of ``df`` with ``gps_time >= as_of - delta`` (no upper bound).
+
+    When ``df`` carries the ``gps_date`` partition column of the analytic points
+    table, the same bound is added on ``gps_date`` so that whole day folders are
+    pruned before any file is opened."""
+    bound = to_instant(as_of) - timedelta(**delta)
+    rows = df.where(F.col("gps_time") >= F.lit(bound))
+    if "gps_date" in df.columns:
+        rows = rows.where(F.col("gps_date") >= F.lit(bound.date()))
+    return rows
 
 
 def days_before(as_of_date: date | str | None, days: int) -> Column:

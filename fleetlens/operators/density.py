@@ -22,7 +22,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import clamp, since, utc_date
+from fleetlens.functions.clock import clamp, recent, utc_date
 from fleetlens.functions.geo import cell, tile
 from fleetlens.functions.quality import valid_coord
 from fleetlens.operators.gps import device_boxes
@@ -115,7 +115,7 @@ def nearby_density(tables: Tables, as_of: datetime | str | None = None, limit: i
     distinct devices, then points.  ``device_id`` narrows the boxes to one device;
     the cells always count the whole fleet."""
     limit = clamp(limit, 10, 500)
-    points = tables.gps_points.where((F.col("gps_time") >= since(as_of, days=30)) & valid_coord()).select(
+    points = recent(tables.gps_points, as_of, days=30).where(valid_coord()).select(
         "device_id", "latitude", "longitude", "gps_time")
     cells = nearby_cells(points, MIN_POINTS, device_id)
     w = Window.partitionBy("device_id").orderBy(F.col("devices").desc(), F.col("points").desc(),

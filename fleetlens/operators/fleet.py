@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import clamp, days_before, on_utc_days, since, to_day, utc_date, utc_hour
+from fleetlens.functions.clock import clamp, days_before, on_utc_days, recent, to_day, utc_date, utc_hour
 from fleetlens.functions.quality import alert_code, known_alert, overspeed, valid_coord
 from fleetlens.functions.rounding import round_half_even, round_half_up
 from fleetlens.sources.tables import Tables, table_query
@@ -74,11 +74,11 @@ def fleet_overview(tables: Tables, as_of: datetime | str | None = None) -> DataF
     points of the last 24 hours and overspeed points among them."""
     critical = tables.device_behaviour_profile.agg(
         _count_if(F.col("risk_category") == "Critical").alias("critical_devices"))
-    recent = (
-        tables.gps_points.where(F.col("gps_time") >= since(as_of, hours=24))
+    last_day = (
+        recent(tables.gps_points, as_of, hours=24)
         .agg(F.count(F.lit(1)).alias("position_rows"), _count_if(overspeed()).alias("high_speed_rows"))
     )
-    return _score_headline(tables.driver_daily_scores).crossJoin(critical).crossJoin(recent)
+    return _score_headline(tables.driver_daily_scores).crossJoin(critical).crossJoin(last_day)
 
 
 def score_band(score: str = "current_score") -> F.Column:
@@ -109,7 +109,7 @@ def risk_distribution(tables: Tables) -> DataFrame:
 @table_query
 def gps_quality_24h(tables: Tables, as_of: datetime | str | None = None) -> DataFrame:
     """One-row GPS check of the last 24 hours: rows, overspeed rows, mean and max speed."""
-    return tables.gps_points.where(F.col("gps_time") >= since(as_of, hours=24)).agg(
+    return recent(tables.gps_points, as_of, hours=24).agg(
         F.count(F.lit(1)).alias("rows"),
         _count_if(overspeed()).alias("speed_gt_180_rows"),
         round_half_up(F.avg("device_speed"), 2).alias("avg_speed"),
@@ -165,7 +165,7 @@ def event_mix(tables: Tables) -> DataFrame:
 def vehicle_mix(tables: Tables, as_of: datetime | str | None = None) -> DataFrame:
     """Top 10 vehicle types by valid points of the last 7 days, with devices and mean speed."""
     vt = F.col("vehicle_type")
-    points = tables.gps_points.where((F.col("gps_time") >= since(as_of, days=7)) & valid_coord())
+    points = recent(tables.gps_points, as_of, days=7).where(valid_coord())
     return (
         points.groupBy(F.when(vt.isNull() | (vt == ""), F.lit("unknown")).otherwise(vt).alias("vehicle_type"))
         .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("device_id").alias("devices"),
@@ -200,7 +200,7 @@ def top_safe_devices(tables: Tables) -> DataFrame:
 @table_query
 def quality_hotspots(tables: Tables, as_of: datetime | str | None = None) -> DataFrame:
     """The 15 devices sending the most impossible speeds (> 180 km/h) in 30 days."""
-    bad = tables.gps_points.where((F.col("gps_time") >= since(as_of, days=30)) & overspeed())
+    bad = recent(tables.gps_points, as_of, days=30).where(overspeed())
     return (
         bad.groupBy("device_id")
         .agg(F.count(F.lit(1)).alias("bad_speed_rows"), F.max("device_speed").alias("max_speed"),
@@ -213,9 +213,9 @@ def quality_hotspots(tables: Tables, as_of: datetime | str | None = None) -> Dat
 @table_query
 def data_points_trend(tables: Tables, as_of: datetime | str | None = None) -> DataFrame:
     """Per UTC day of the last 14 days: active devices and points, newest 14 days present."""
-    recent = tables.gps_points.where(F.col("gps_time") >= since(as_of, days=14))
+    rows = recent(tables.gps_points, as_of, days=14)
     return (
-        recent.groupBy(utc_date("gps_time").alias("analytics_date"))
+        rows.groupBy(utc_date("gps_time").alias("analytics_date"))
         .agg(F.countDistinct("device_id").alias("active_devices"), F.count(F.lit(1)).alias("total_points"))
         .orderBy(F.col("analytics_date").desc())
         .limit(14)
@@ -227,7 +227,7 @@ def hourly_distribution(tables: Tables, as_of: datetime | str | None = None) ->
     """Alerts of the last 7 days by UTC hour of day; all 24 hours present."""
     alert = F.col("alert")
     counts = (
-        tables.gps_points.where((F.col("gps_time") >= since(as_of, days=7)) & known_alert())
+        recent(tables.gps_points, as_of, days=7).where(known_alert())
         .groupBy(utc_hour("gps_time").alias("hour"))
         .agg(_count_if(alert == "HB").alias("harsh_braking"),
              _count_if(alert == "HA").alias("harsh_acceleration"),
@@ -248,8 +248,7 @@ def speed_distribution(tables: Tables, as_of: datetime | str | None = None,
                        alert_type: str | None = None) -> DataFrame:
     """Speed at alert in 10 km/h buckets (half to even) per alert type, last 7 days;
     ``alert_type`` (code or display name) keeps one type."""
-    rows = tables.gps_points.where(
-        (F.col("gps_time") >= since(as_of, days=7)) & known_alert() & F.col("device_speed").between(0.0, 200.0))
+    rows = recent(tables.gps_points, as_of, days=7).where(known_alert() & F.col("device_speed").between(0.0, 200.0))
     if alert_type is not None:
         rows = rows.where(F.col("alert") == alert_code(alert_type))
     bucket = (F.bround(F.col("device_speed") / 10.0, 0) * 10).cast("int")
@@ -261,8 +260,8 @@ def speed_distribution(tables: Tables, as_of: datetime | str | None = None,
 def top_devices(tables: Tables, as_of_date: date | str | None = None, limit: int = 50) -> DataFrame:
     """Devices with most alerts over the last 31 score days, with their worst day score."""
     limit = clamp(limit, 5, 200)
-    recent = tables.driver_daily_scores.where(F.col("score_date") >= days_before(as_of_date, 30))
-    per_device = recent.groupBy("device_id").agg(
+    window = tables.driver_daily_scores.where(F.col("score_date") >= days_before(as_of_date, 30))
+    per_device = window.groupBy("device_id").agg(
         F.sum("total_hb").cast("int").alias("harsh_braking"),
         F.sum("total_ha").cast("int").alias("harsh_acceleration"),
         F.sum("total_rt").cast("int").alias("harsh_cornering"),
@@ -288,8 +287,8 @@ def safe_drivers(tables: Tables, as_of: datetime | str | None = None, limit: int
     """
     limit = clamp(limit, 5, 100)
     as_of_date = to_day(as_of) if as_of is not None else None
-    recent = tables.driver_daily_scores.where(F.col("score_date") >= days_before(as_of_date, 30))
-    per_device = recent.groupBy("device_id").agg(
+    window = tables.driver_daily_scores.where(F.col("score_date") >= days_before(as_of_date, 30))
+    per_device = window.groupBy("device_id").agg(
         F.avg("current_score").alias("_avg"),
         F.countDistinct("score_date").alias("active_days"),
         F.sum(F.col("total_hb") + F.col("total_ha") + F.col("total_rt")).cast("int").alias("total_alerts"),
@@ -302,7 +301,7 @@ def safe_drivers(tables: Tables, as_of: datetime | str | None = None, limit: int
         .drop("_avg")
     )
     points = (
-        tables.gps_points.where(F.col("gps_time") >= since(as_of, days=30))
+        recent(tables.gps_points, as_of, days=30)
         .join(F.broadcast(chosen.select("device_id")), "device_id", "left_semi")
         .groupBy("device_id").agg(F.count(F.lit(1)).alias("gps_points"))
     )
@@ -389,14 +388,14 @@ def fleet_summary(tables: Tables, as_of: datetime | str | None = None) -> DataFr
         _count_if(~F.coalesce(risky_cat, F.lit(False))).alias("safe_drivers"),
         _count_if(risky_cat).alias("risky_drivers"),
     )
-    recent = tables.gps_points.where(F.col("gps_time") >= since(as_of, hours=24)).agg(
+    last_day = recent(tables.gps_points, as_of, hours=24).agg(
         F.count(F.lit(1)).alias("total_gps_points"),
         F.coalesce(round_half_up(F.avg("device_speed"), 2), F.lit(0.0)).alias("avg_speed_at_alert"),
         F.coalesce(F.max("device_speed"), F.lit(0.0)).alias("max_speed_at_alert"),
     )
     total = F.col("harsh_braking") + F.col("harsh_acceleration") + F.col("harsh_cornering")
     drivers = F.col("safe_drivers") + F.col("risky_drivers")
-    return scores.crossJoin(profiles).crossJoin(recent).select(
+    return scores.crossJoin(profiles).crossJoin(last_day).select(
         total.cast("long").alias("total_alerts"),
         F.col("harsh_braking").cast("long").alias("harsh_braking"),
         F.col("harsh_acceleration").cast("long").alias("harsh_acceleration"),

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.filters import for_device
-from fleetlens.functions.clock import clamp, on_utc_days, since, utc_date
+from fleetlens.functions.clock import clamp, on_utc_days, recent, utc_date
 from fleetlens.functions.quality import MAX_CLEAN_SPEED, alert_name, has_coord, known_alert, overspeed, valid_coord
 from fleetlens.functions.rounding import round_half_up
 from fleetlens.sources.tables import Tables, table_query
@@ -61,7 +61,7 @@ def device_latest_point(tables: Tables, device_id: str | None = None) -> DataFra
 
 
 def _last_30_days(tables: Tables, as_of, device_id: str | None) -> DataFrame:
-    return for_device(tables.gps_points, device_id).where(F.col("gps_time") >= since(as_of, days=30))
+    return recent(for_device(tables.gps_points, device_id), as_of, days=30)
 
 
 @table_query
@@ -113,8 +113,7 @@ def device_positions(tables: Tables, as_of: datetime | str | None = None, limit:
 def alert_timeline(tables: Tables, as_of: datetime | str | None = None, device_id: str | None = None) -> DataFrame:
     """Per device, its 200 newest alert points of 7 days with type name and display
     text such as ``Harsh Braking — 43 km/h`` (speed rounded half to even)."""
-    rows = for_device(tables.gps_points, device_id).where(
-        (F.col("gps_time") >= since(as_of, days=7)) & known_alert() & has_coord())
+    rows = recent(for_device(tables.gps_points, device_id), as_of, days=7).where(known_alert() & has_coord())
     speed = F.coalesce(F.col("device_speed"), F.lit(0.0))
     return (
         rows.withColumn("_rank", newest_first(TIMELINE_POINTS)).where(F.col("_rank") <= TIMELINE_POINTS)
@@ -133,7 +132,7 @@ def _map_rows(tables: Tables, as_of, day, device_id: str | None) -> DataFrame:
         rows = rows.where(on_utc_days("gps_time", day, day))
         rank = newest_first(MAP_POINTS, oldest=True)
     else:
-        rows = rows.where(F.col("gps_time") >= since(as_of, hours=24))
+        rows = recent(rows, as_of, hours=24)
         rank = newest_first(MAP_POINTS)
     return rows.withColumn("_rank", rank).where(F.col("_rank") <= MAP_POINTS).withColumn(
         "speed", F.coalesce(F.col("device_speed"), F.lit(0.0)))

@@ -14,7 +14,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import clamp, on_utc_days, since, to_day, to_instant, utc_date
+from fleetlens.functions.clock import clamp, on_utc_days, recent, to_day, to_instant, utc_date
 from fleetlens.functions.geo import cell
 from fleetlens.functions.quality import alert_code, known_alert, valid_coord
 from fleetlens.functions.rounding import round_half_up
@@ -30,8 +30,7 @@ DEFAULT_MAP_TO = datetime(2025, 3, 3)
 def hotspot_cells(points: DataFrame, as_of=None) -> DataFrame:
     """Per alert code (HB/HA/RT) and 0.01-degree cell over the last 3 days:
     events and mean speed (1 decimal).  Null coordinates are out."""
-    rows = points.where(
-        (F.col("gps_time") >= since(as_of, days=HOTSPOT_DAYS)) & known_alert() & valid_coord())
+    rows = recent(points, as_of, days=HOTSPOT_DAYS).where(known_alert() & valid_coord())
     return rows.groupBy("alert", cell("latitude", 2).alias("latitude"), cell("longitude", 2).alias("longitude")).agg(
         F.count(F.lit(1)).cast("int").alias("events"),
         round_half_up(F.avg("device_speed"), 1).alias("avg_speed"),

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import clamp, since
+from fleetlens.functions.clock import clamp, recent
 from fleetlens.sources.tables import Tables, table_query
 
 MIN_QUERY_LENGTH = 3
@@ -33,7 +33,7 @@ def device_search(tables: Tables, q: str = "0000", limit: int = 20, as_of: datet
     scored = tables.driver_daily_scores.where(matches).groupBy("device_id").agg(
         F.max("score_date").alias("latest_score_date"), F.max("created_at").alias("latest_created_at"))
     profiled = tables.device_behaviour_profile.where(matches).select("device_id", "risk_category", "last_updated")
-    seen = (tables.gps_points.where((F.col("gps_time") >= since(as_of, days=30)) & matches)
+    seen = (recent(tables.gps_points, as_of, days=30).where(matches)
             .select("device_id").distinct())
     candidates = (scored.select("device_id").unionByName(profiled.select("device_id"))
                   .unionByName(seen).distinct())

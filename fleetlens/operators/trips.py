@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.filters import for_device
-from fleetlens.functions.clock import clamp, seconds_between, since, utc_date
+from fleetlens.functions.clock import clamp, recent, seconds_between, utc_date
 from fleetlens.functions.quality import clean_speed
 from fleetlens.functions.rounding import round_half_up
 from fleetlens.functions.series import CHUNK, with_previous
@@ -68,8 +68,8 @@ def trip_candidates(tables: Tables, as_of: datetime | str | None = None, limit:
     limit = clamp(limit, 1, 500)
     source = for_device(tables.gps_points, device_id)
     points = (
-        source
-        .where((F.col("gps_time") >= since(as_of, days=30)) & clean_speed())
+        recent(source, as_of, days=30)
+        .where(clean_speed())
         .select("device_id", "event_id", "gps_time", "device_speed", "latitude", "longitude")
     )
     newest = Window.partitionBy("device_id").orderBy(F.col("start_time").desc(), F.col("trip_id").desc())
@@ -87,8 +87,8 @@ def trip_day_summary(tables: Tables, as_of: datetime | str | None = None, device
     driving seconds (sum of trip spans), points and the longest trip in seconds.
     Trips are those of ``trip_candidates`` (all of them, not only the newest)."""
     points = (
-        for_device(tables.gps_points, device_id)
-        .where((F.col("gps_time") >= since(as_of, days=30)) & clean_speed())
+        recent(for_device(tables.gps_points, device_id), as_of, days=30)
+        .where(clean_speed())
         .select("device_id", "event_id", "gps_time", "device_speed", "latitude", "longitude")
     )
     span = seconds_between("end_time", "start_time")

@@ -51,3 +51,15 @@ def test_ordered_series_not_windowed_by_device_alone(spark, small_dir, name):
     for line in plan.splitlines():
         if "Window [lag(" in line and "gps_time" in line:
             assert "_chunk" in line, line
+
+
+def test_day_partitions_pruned_on_the_points_table(spark, small_dir, scratch_dir):
+    import os
+
+    from fleetlens.plans.ingest import gps_points_ingest
+    from fleetlens.sources.tables import Tables
+
+    points = gps_points_ingest(spark, small_dir, target=os.path.join(scratch_dir, "points"))
+    tables = Tables.of(spark, gps_points=points)
+    plan = plan_of(trips.trip_candidates(tables))
+    assert re.search(r"PartitionFilters: \[[^\]]*gps_date", plan)
