@@ -85,15 +85,20 @@ def publish(df: DataFrame, root: str, partition_by: list[str] | None = None,
     return folder
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def current_folder(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest published version of ``root``, or None if there is none."""
-    try:
-        log = spark.read.schema("version string, folder string").json(f"{root}/{_LOG}")
-        row = log.agg(F.max_by("folder", "version").alias("folder")).first()
-    except Exception as err:  # no table yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
+    log_path = f"{root}/{_LOG}"
+    if not path_exists(spark, log_path):
+        return None
+    log = spark.read.schema("version string, folder string").json(log_path)
+    row = log.agg(F.max_by("folder", "version").alias("folder")).first()
     return row["folder"] if row else None
 
 
