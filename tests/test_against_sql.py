@@ -5,7 +5,7 @@ import pytest
 
 from fleetlens.duckdb_sql import query_sql
 from fleetlens.operators import density, display, fleet, gps, maps, motion, scores, search, trips
-from fleetlens.plans import ingest, rollups
+from fleetlens.plans import ingest, rollups, views
 from fleetlens.streaming import jobs
 from tests.compare import assert_same_rows
 
@@ -81,6 +81,7 @@ QUERIES = {
     "stream_gps_ingest": jobs.stream_gps_ingest,
     "stream_hotspot_refresh": jobs.stream_hotspot_refresh,
     "stream_trips": jobs.stream_trips,
+    "device_summary": views.device_summary,
     "stream_hourly_alerts": jobs.stream_hourly_alerts,
 }
 
