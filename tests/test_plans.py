@@ -112,3 +112,30 @@ def test_alert_subset_gives_the_same_alert_views(spark, odd_dir, scratch_dir):
         a = normalized([tuple(r) for r in query(full).collect()])
         b = normalized([tuple(r) for r in query(small).collect()])
         assert a == b and len(a) > 0
+
+
+def test_driver_score_holds_the_filled_rows_oldest_first(spark, odd_dir):
+    from fleetlens.operators import scores
+
+    merged = {r["device_id"]: r for r in driver_score(spark, odd_dir).collect()}
+    filled = {}
+    for r in scores.driver_daily_scores_filled(spark, odd_dir).collect():
+        filled.setdefault(r["device_id"], []).append(tuple(r)[1:])
+    for device, rows in filled.items():
+        days = [tuple(d) for d in merged[device]["daily"]]
+        assert sorted(days, key=lambda d: d[0]) == days
+        assert sorted(days) == sorted(rows)
+    profiled = {r["device_id"] for r in scores.driver_profile(spark, odd_dir).collect()}
+    assert set(merged) == profiled | set(filled)
+
+
+def test_full_analysis_parts_match_their_queries(spark, odd_dir):
+    from fleetlens.operators import gps, scores
+
+    full = {r["device_id"]: r for r in device_full_analysis(spark, odd_dir, days=30).collect()}
+    for r in scores.device_alert_totals(spark, odd_dir, days=30).collect():
+        assert tuple(full[r["device_id"]]["alert_totals"]) == tuple(r)[1:]
+    for r in gps.device_gps_quality(spark, odd_dir).collect():
+        assert tuple(full[r["device_id"]]["gps_quality"]) == tuple(r)[1:]
+    for r in scores.device_score_stats(spark, odd_dir, days=30).collect():
+        assert tuple(full[r["device_id"]]["score_stats"]) == tuple(r)[1:]
