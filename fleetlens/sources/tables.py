@@ -81,6 +81,26 @@ class Tables:
 
         return cls(spark, load, source=url)
 
+    @classmethod
+    def published(cls, spark: SparkSession, points_root: str, scores_root: str, profiles_root: str) -> "Tables":
+        """The current versions of the loaded tables (see ``fleetlens.plans.ingest``):
+        deduplicated points partitioned by day, current scores partitioned by day,
+        and the checked profile dimension."""
+        from fleetlens.sources.schemas import ANALYTIC_POINTS
+        from fleetlens.sources.storage import read_current
+
+        roots = {
+            GPS_POINTS_TABLE: (points_root, ANALYTIC_POINTS),
+            SCORES_TABLE: (scores_root, DRIVER_DAILY_SCORES),
+            PROFILES_TABLE: (profiles_root, DEVICE_BEHAVIOUR_PROFILE),
+        }
+
+        def load(name: str) -> DataFrame:
+            root, schema = roots[name]
+            return read_current(spark, root, schema).select(*schema.fieldNames())
+
+        return cls(spark, load, source=points_root)
+
     @classmethod
     def of(cls, spark: SparkSession, gps_points: DataFrame | None = None,
            driver_daily_scores: DataFrame | None = None,

@@ -139,3 +139,16 @@ def test_full_analysis_parts_match_their_queries(spark, odd_dir):
         assert tuple(full[r["device_id"]]["gps_quality"]) == tuple(r)[1:]
     for r in scores.device_score_stats(spark, odd_dir, days=30).collect():
         assert tuple(full[r["device_id"]]["score_stats"]) == tuple(r)[1:]
+
+
+def test_queries_run_on_the_published_tables(spark, odd_dir, scratch_dir):
+    from fleetlens.operators import fleet, trips
+    from fleetlens.sources.tables import Tables
+
+    roots = [os.path.join(scratch_dir, n) for n in ("p", "s", "d")]
+    ingest.gps_points_ingest(spark, odd_dir, target=roots[0])
+    ingest.daily_scores_load(spark, odd_dir, target=roots[1])
+    ingest.behaviour_profiles_load(spark, odd_dir, target=roots[2])
+    tables = Tables.published(spark, *roots)
+    assert trips.trip_candidates(tables).count() > 0
+    assert fleet.fleet_summary(tables).count() == 1
