@@ -102,6 +102,14 @@ def current_folder(spark: SparkSession, root: str) -> str | None:
     return row["folder"] if row else None
 
 
+def read_version(spark: SparkSession, folder: str, schema=None) -> DataFrame:
+    """One published version folder as a DataFrame."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(folder)
+
+
 def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame:
     """The newest published version of the table at ``root``."""
     folder = current_folder(spark, root)
