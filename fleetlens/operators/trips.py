@@ -24,21 +24,28 @@ def segment_trips(points: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS) -> Dat
     device's first reading and after every gap strictly longer than
     ``gap_seconds``; trips are numbered 1, 2, ... per device.
 
-    Trips are first summarised per time chunk ("pieces": a chunk holds the tail
-    of the trip running into it and the trips starting in it), then numbered
-    with a running count over each device's pieces and merged.  Only the small
-    piece table is ever grouped by device alone.
+    Exact copies of a reading (a replayed message) are first collapsed into one
+    row carrying their number, by an aggregate that combines map-side, so even a
+    message copied very many times never fills one task; copies lie 0 seconds
+    apart and never start a trip, so the trips are the same.  Trips are then
+    summarised per time chunk ("pieces": a chunk holds the tail of the trip
+    running into it and the trips starting in it), numbered with a running count
+    over each device's pieces and merged.  Only the small piece table is ever
+    grouped by device alone.
     """
     order = ["gps_time", "event_id"]
-    paired = with_previous(points, "device_id", order, ["gps_time"])
+    distinct = points.groupBy("device_id", "event_id", "gps_time", "device_speed", "latitude", "longitude").agg(
+        F.count(F.lit(1)).alias("_copies"))
+    paired = with_previous(distinct, "device_id", order, ["gps_time"])
     starts = F.col("prev_gps_time").isNull() | (
         seconds_between("gps_time", "prev_gps_time") > F.lit(float(gap_seconds)))
     in_chunk = Window.partitionBy("device_id", CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = paired.withColumn("_local", F.sum(starts.cast("int")).over(in_chunk))
     pieces = local.groupBy("device_id", CHUNK, "_local").agg(
         F.min("gps_time").alias("start_time"), F.max("gps_time").alias("end_time"),
-        F.count(F.lit(1)).alias("points"), F.sum("device_speed").alias("_speed_sum"),
-        F.count("device_speed").alias("_speed_n"), F.max("device_speed").alias("max_speed"),
+        F.sum("_copies").alias("points"), F.sum(F.col("device_speed") * F.col("_copies")).alias("_speed_sum"),
+        F.sum(F.when(F.col("device_speed").isNotNull(), F.col("_copies"))).alias("_speed_n"),
+        F.max("device_speed").alias("max_speed"),
         F.min("latitude").alias("min_lat"), F.max("latitude").alias("max_lat"),
         F.min("longitude").alias("min_lon"), F.max("longitude").alias("max_lon"),
     )

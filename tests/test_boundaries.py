@@ -265,3 +265,17 @@ def test_nearby_cells_exact_against_brute_force(spark):
         want.update({k: (len(v[0]), v[1], len(v[2])) for k, v in acc.items()})
     assert got == want
     assert ("f", 12.42, 77.5) in got and got[("f", 12.42, 77.5)][1] < 4
+
+
+def test_much_copied_message_counts_every_copy(spark):
+    """A made-up message replayed 2,000 times: every copy counts as a point of its
+    trip, and the copies add no deceleration events."""
+    rows = [{"event_id": 1, "gps_time": T0, "device_speed": 60.0},
+            {"event_id": 2, "gps_time": T0 + timedelta(seconds=10), "device_speed": 30.0, "latitude": 12.001}]
+    rows += [{"event_id": 3, "gps_time": T0 + timedelta(seconds=20), "device_speed": 10.0, "latitude": 12.002}] * 2000
+    t = tables(spark, gps_rows(spark, rows).select(*[c for c in GPS_POINTS.fieldNames()]))
+    trip = trips.trip_candidates(t, as_of=AS_OF).first()
+    assert trip["points"] == 2002
+    assert trip["avg_speed"] == round((60 + 30 + 10 * 2000) / 2002, 2)
+    spots = motion.deceleration_spots(t, as_of=AS_OF).collect()
+    assert sorted((r["latitude"], r["event_count"]) for r in spots) == [(12.001, 1), (12.002, 1)]
