@@ -11,13 +11,14 @@ from fleetlens.functions.filters import for_device
 from fleetlens.functions.clock import clamp, recent, seconds_between, utc_date
 from fleetlens.functions.quality import clean_speed
 from fleetlens.functions.rounding import round_half_up
-from fleetlens.functions.series import CHUNK, with_previous
+from fleetlens.functions.series import CHUNK, DEFAULT_CHUNK_SECONDS, with_previous
 from fleetlens.sources.tables import Tables, table_query
 
 TRIP_GAP_SECONDS = 30 * 60
 
 
-def segment_trips(points: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS) -> DataFrame:
+def segment_trips(points: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS,
+                  chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Trips of every device, one row per (device_id, trip_id).
 
     Readings are ordered by ``gps_time, event_id`` per device; a trip starts at the
@@ -31,12 +32,13 @@ def segment_trips(points: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS) -> Dat
     summarised per time chunk ("pieces": a chunk holds the tail of the trip
     running into it and the trips starting in it), numbered with a running count
     over each device's pieces and merged.  Only the small piece table is ever
-    grouped by device alone.
+    grouped by device alone.  ``chunk_seconds`` sets the chunk length: shorter
+    chunks spread a very busy device over more tasks.
     """
     order = ["gps_time", "event_id"]
     distinct = points.groupBy("device_id", "event_id", "gps_time", "device_speed", "latitude", "longitude").agg(
         F.count(F.lit(1)).alias("_copies"))
-    paired = with_previous(distinct, "device_id", order, ["gps_time"])
+    paired = with_previous(distinct, "device_id", order, ["gps_time"], chunk_seconds=chunk_seconds)
     starts = F.col("prev_gps_time").isNull() | (
         seconds_between("gps_time", "prev_gps_time") > F.lit(float(gap_seconds)))
     in_chunk = Window.partitionBy("device_id", CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

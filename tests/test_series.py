@@ -42,3 +42,11 @@ def test_segment_trips_equal_plain_windows(spark):
     want = numbered.groupBy("device_id", "trip_id").agg(
         F.min("gps_time").alias("start_time"), F.max("gps_time").alias("end_time"), F.count(F.lit(1)).alias("points"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_trips_do_not_depend_on_chunk_length(spark):
+    df = spark.createDataFrame(_rows(), "device_id string, event_id long, gps_time timestamp, v double")
+    points = df.select("device_id", "event_id", "gps_time", F.col("v").alias("device_speed"),
+                       F.lit(1.0).alias("latitude"), F.lit(2.0).alias("longitude"))
+    results = [sorted(segment_trips(points, gap_seconds=20, chunk_seconds=c).collect()) for c in (5, 60, 86400)]
+    assert results[0] == results[1] == results[2]
