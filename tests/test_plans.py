@@ -152,3 +152,22 @@ def test_queries_run_on_the_published_tables(spark, odd_dir, scratch_dir):
     tables = Tables.published(spark, *roots)
     assert trips.trip_candidates(tables).count() > 0
     assert fleet.fleet_summary(tables).count() == 1
+
+
+def test_normalize_output_types_and_iso_text(spark):
+    from datetime import date, datetime
+    from decimal import Decimal
+
+    from fleetlens.plans.export import normalize_output
+
+    # made-up values
+    df = spark.createDataFrame(
+        [(Decimal("1.50"), date(2025, 3, 1), datetime(2025, 3, 1, 8, 0, 0), datetime(2025, 3, 1, 8, 0, 0, 250000),
+          (Decimal("2.25"), date(2025, 1, 2)), [datetime(2025, 1, 1)])],
+        "d decimal(10,2), day date, t timestamp, tf timestamp, s struct<x: decimal(10,2), y: date>, "
+        "a array<timestamp>")
+    row = normalize_output(df).first()
+    assert row["d"] == 1.5 and row["day"] == "2025-03-01"
+    assert row["t"] == "2025-03-01T08:00:00" and row["tf"] == "2025-03-01T08:00:00.250000"
+    assert row["s"]["x"] == 2.25 and row["s"]["y"] == "2025-01-02"
+    assert row["a"] == ["2025-01-01T00:00:00"]
