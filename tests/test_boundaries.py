@@ -279,3 +279,16 @@ def test_much_copied_message_counts_every_copy(spark):
     assert trip["avg_speed"] == round((60 + 30 + 10 * 2000) / 2002, 2)
     spots = motion.deceleration_spots(t, as_of=AS_OF).collect()
     assert sorted((r["latitude"], r["event_count"]) for r in spots) == [(12.001, 1), (12.002, 1)]
+
+
+def test_device_search_rules(spark, odd_dir):
+    from fleetlens.operators.search import device_search
+
+    assert device_search(spark, odd_dir, q=" 00 ").count() == 0
+    some_id = spark.read.parquet(f"{odd_dir}/driver_daily_scores.parquet").first()["device_id"].strip()
+    rows = device_search(spark, odd_dir, q=f"  {some_id} ", limit=5).collect()
+    assert rows[0]["device_id"] == some_id and rows[0]["exact_match"] is True
+    assert all(not r["exact_match"] for r in rows[1:])
+    # '_' is a one-character wildcard
+    wild = device_search(spark, odd_dir, q=some_id[:-1] + "_", limit=100).collect()
+    assert some_id in {r["device_id"] for r in wild}
