@@ -94,3 +94,30 @@ def test_query_matches_sql(spark, name, folder):
 
     path = f"{data_root()}/{folder}"
     assert_same_rows(QUERIES[name](spark, path), path, query_sql(name))
+
+
+def test_device_map_of_one_day(spark, odd_dir):
+    sql = """
+        SELECT device_id, event_id, gps_time, latitude, longitude, COALESCE(device_speed, 0.0) AS speed
+        FROM gps_points
+        WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+          AND CAST(timezone('UTC', gps_time) AS DATE) = DATE '2025-02-23'
+        QUALIFY ROW_NUMBER() OVER (PARTITION BY device_id ORDER BY gps_time, event_id) <= 500"""
+    assert_same_rows(gps.device_map(spark, odd_dir, day="2025-02-23"), odd_dir, sql)
+
+
+def test_route_of_one_day_oldest_first(spark, odd_dir):
+    route = gps.device_route(spark, odd_dir, day="2025-02-23")
+    first = {r["device_id"]: r["gps_time"] for r in route.where("seq = 1").collect()}
+    oldest = {r["device_id"]: r["gps_time"] for r in gps.device_map(spark, odd_dir, day="2025-02-23")
+              .groupBy("device_id").agg({"gps_time": "min"}).withColumnRenamed("min(gps_time)", "gps_time").collect()}
+    assert first == oldest and len(first) > 0
+
+
+def test_daily_alerts_of_a_chosen_range(spark, odd_dir):
+    sql = """
+        SELECT score_date, CAST(SUM(total_hb) AS BIGINT) AS harsh_braking, CAST(SUM(total_ha) AS BIGINT) AS harsh_acceleration,
+               CAST(SUM(total_rt) AS BIGINT) AS rash_turning
+        FROM driver_daily_scores WHERE score_date BETWEEN DATE '2025-01-10' AND DATE '2025-01-20' GROUP BY score_date"""
+    assert_same_rows(fleet.daily_alerts_range(spark, odd_dir, from_date="2025-01-10", to_date="2025-01-20"),
+                     odd_dir, sql)
