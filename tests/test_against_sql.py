@@ -121,3 +121,12 @@ def test_daily_alerts_of_a_chosen_range(spark, odd_dir):
         FROM driver_daily_scores WHERE score_date BETWEEN DATE '2025-01-10' AND DATE '2025-01-20' GROUP BY score_date"""
     assert_same_rows(fleet.daily_alerts_range(spark, odd_dir, from_date="2025-01-10", to_date="2025-01-20"),
                      odd_dir, sql)
+
+
+def test_other_clock_and_limit(spark, odd_dir):
+    """as_of 2025-02-20 12:00 (30 days back: 2025-01-21 12:00) and 3 trips per device."""
+    from fleetlens.operators.trips import trip_candidates
+
+    sql = query_sql("trip_candidates").replace("2025-02-01 00:00:00+00", "2025-01-21 12:00:00+00").replace(
+        "<= 100", "<= 3")
+    assert_same_rows(trip_candidates(spark, odd_dir, as_of="2025-02-20T12:00:00", limit=3), odd_dir, sql)
