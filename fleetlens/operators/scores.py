@@ -3,7 +3,9 @@
 All run for every device at once; an optional ``device_id`` narrows the result
 to one device and Catalyst pushes that filter into the Parquet scan (also
 through windows partitioned by ``device_id``).  A device has about one score row
-per day, so per-device windows here are small.
+per day, and every per-device window here keeps only the newest N rows, which
+Spark limits on each input partition before the shuffle -- so even many copies
+of one row never reach a single task whole.
 """
 
 from __future__ import annotations
