@@ -171,3 +171,19 @@ def test_normalize_output_types_and_iso_text(spark):
     assert row["t"] == "2025-03-01T08:00:00" and row["tf"] == "2025-03-01T08:00:00.250000"
     assert row["s"]["x"] == 2.25 and row["s"]["y"] == "2025-01-02"
     assert row["a"] == ["2025-01-01T00:00:00"]
+
+
+def test_hotspot_readers_on_the_published_summary(spark, odd_dir, scratch_dir):
+    from fleetlens.operators import maps
+    from fleetlens.sources.tables import Tables
+
+    root = os.path.join(scratch_dir, "hot")
+    rollups.hotspot_summary_refresh(spark, odd_dir, target=root)
+    summary = rollups.read_hotspots(spark, root)
+    tables = Tables.parquet(spark, odd_dir)
+    from_points = maps.fleet_hotspots(tables, alert_type="Harsh Braking")
+    from_summary = maps.fleet_hotspots(tables, summary=summary, alert_type="HB")
+    assert normalized([tuple(r) for r in from_points.collect()]) == normalized(
+        [tuple(r) for r in from_summary.select(*from_points.columns).collect()])
+    plan = from_summary._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(alert" in plan
