@@ -63,3 +63,16 @@ def test_day_partitions_pruned_on_the_points_table(spark, small_dir, scratch_dir
     tables = Tables.of(spark, gps_points=points)
     plan = plan_of(trips.trip_candidates(tables))
     assert re.search(r"PartitionFilters: \[[^\]]*gps_date", plan)
+
+
+@pytest.mark.parametrize("name", ["device_positions", "speed_profile", "device_route"])
+def test_newest_per_device_limited_before_the_shuffle(spark, small_dir, name):
+    plan = plan_of(BATCH[name](spark, small_dir))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_latest_row_per_device_is_a_partial_aggregate(spark, small_dir):
+    from fleetlens.operators import gps as gps_ops
+
+    plan = plan_of(gps_ops.device_latest_point(spark, small_dir))
+    assert "partial_max_by" in plan
