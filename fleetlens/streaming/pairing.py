@@ -1,0 +1,46 @@
+"""Per-device pairing of consecutive clean readings for the streaming
+deceleration job.  Runs in Python workers: the module is sent with the job (by
+value), so executors need nothing installed beyond pandas."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+from fleetlens.operators.motion import MAX_GAP_S, MIN_APPROACH_KMH, MIN_DROP_KMH, MIN_GAP_S
+
+
+def decelerations(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per device: pair each clean reading with the previous one (the state holds the
+    last reading of earlier micro-batches) and emit the hard slow-downs.  Readings
+    older than the last one already paired arrive too late to be placed and are
+    skipped."""
+    # Exact copies follow their original 0 seconds later and are never events.
+    rows = (pd.concat(list(batches), ignore_index=True).drop_duplicates()
+            .sort_values(["gps_time", "event_id"], kind="stable"))
+    if state.exists:
+        last_time, last_id, last_speed = state.get
+        last_time = pd.Timestamp(last_time)
+        later = (rows["gps_time"] > last_time) | ((rows["gps_time"] == last_time) & (rows["event_id"] > last_id))
+        rows = rows[later]
+        prev_time = pd.concat([pd.Series([last_time]), rows["gps_time"].iloc[:-1]], ignore_index=True)
+        prev_speed = pd.concat([pd.Series([last_speed], dtype="float64"), rows["device_speed"].iloc[:-1]],
+                               ignore_index=True)
+    else:
+        prev_time = rows["gps_time"].shift(1).reset_index(drop=True)
+        prev_speed = rows["device_speed"].shift(1).reset_index(drop=True)
+    if rows.empty:
+        return
+    rows = rows.reset_index(drop=True)
+    gap = (rows["gps_time"] - prev_time).dt.total_seconds()
+    drop = prev_speed - rows["device_speed"]
+    hit = (prev_speed > MIN_APPROACH_KMH) & (drop > MIN_DROP_KMH) & gap.between(MIN_GAP_S, MAX_GAP_S)
+    last = rows.iloc[-1]
+    state.update((last["gps_time"].to_pydatetime(), int(last["event_id"]), float(last["device_speed"])))
+    if hit.any():
+        yield pd.DataFrame({
+            "device_id": key[0], "gps_time": rows.loc[hit, "gps_time"], "latitude": rows.loc[hit, "latitude"],
+            "longitude": rows.loc[hit, "longitude"], "approach": prev_speed[hit], "exit": rows.loc[hit, "device_speed"],
+            "drop": drop[hit]})
