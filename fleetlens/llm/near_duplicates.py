@@ -81,7 +81,7 @@ def signature_table(docs: DataFrame, id_column: str, text_column: str, shingle_w
             sizes = np.diff(offsets)
             full = sizes > 0
             coordinates = signatures(shingles, offsets, bands * rows).astype(np.uint64)
-            keys = np.zeros((coordinates.shape[1], bands), dtype=np.uint64)
+            keys = np.tile(np.arange(bands, dtype=np.uint64), (coordinates.shape[1], 1))
             for k in range(rows):
                 keys = arrays.mix64(keys * np.uint64(31) + coordinates[k::rows].T + np.uint64(1))
             sums = [np.concatenate([[np.uint64(0)], np.cumsum(arrays.mix64(shingles ^ np.uint64(seed)))]) for seed in (1, 2)]
@@ -133,7 +133,7 @@ def _links(pairs: DataFrame, texts: DataFrame, scratch: Scratch, name: str, shin
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5,
-                    percent: int = 80, bands: int = 24, rows: int = 4) -> DataFrame:
+                    percent: int = 80, bands: int = 40, rows: int = 6) -> DataFrame:
     """One row per row of ``docs``: id, ``n_shingles``, ``component_id`` and ``kept``.
 
     Words are runs of characters other than ASCII white space, with A-Z in lower
@@ -142,7 +142,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     smallest id reachable over links, and ``kept`` marks the one that bears it.
 
     With the default bands, a pair at exactly 0.8 is missed with a probability of
-    about 3 in a million, and a closer pair less often.
+    about 5 in a million, and a closer pair less often.
 
     * Null or empty text, or white space only: no shingles, linked with nothing, kept.
     * Null id: ``component_id`` null, linked with nothing, kept.
@@ -154,20 +154,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     same_set = ["n_shingles", "set_low", "set_high"]
     sets = signed.filter("n_shingles > 0 and doc is not null")
     classes = sets.groupBy(*same_set).agg(F.min(F.struct("doc", "keys")).alias("least"))
-    bands_of = scratch.save(
-        classes.select(F.col("least.doc").alias("doc"), "n_shingles", F.posexplode("least.keys").alias("band", "key")),
-        "bands",
-    )
+    banded = classes.select(F.col("least.doc").alias("doc"), "n_shingles", F.explode("least.keys").alias("key"))
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
 
-    buckets = bands_of.groupBy("band", "key").agg(
+    buckets = banded.groupBy("key").agg(
         F.min("doc").alias("b"), F.min_by("n_shingles", "doc").alias("size_b"), F.count("*").alias("members")
     ).filter("members > 1").drop("members")
+    shared = scratch.save(banded.join(buckets, "key"), "shared")
     near_size = F.expr(f"100 * least(n_shingles, size_b) >= {percent} * greatest(n_shingles, size_b)")
     first = scratch.save(
-        bands_of.join(buckets, ["band", "key"]).filter(near_size & (F.col("doc") != F.col("b")))
-        .select(F.col("doc").alias("a"), "b").distinct(),
-        "pairs",
+        shared.filter(near_size & (F.col("doc") != F.col("b"))).select(F.col("doc").alias("a"), "b").distinct(), "pairs"
     )
     members = sets.join(
         classes.select(*same_set, F.col("least.doc").alias("b")), same_set
@@ -176,25 +172,25 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     groups = connected_components(found, scratch, "groups")
 
     # Classes that share a band but no component after the comparisons so far.
-    placed = bands_of.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
+    placed = shared.drop("b", "size_b").join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
         "component", F.coalesce("component", "doc")
     )
-    split = placed.groupBy("band", "key").agg(
+    split = placed.groupBy("key").agg(
         F.min("component").alias("low"), F.max("component").alias("high")
-    ).filter("low != high").select("band", "key")
-    open_rows = scratch.save(placed.join(split, ["band", "key"], "left_semi"), "open")
+    ).filter("low != high").select("key")
+    open_rows = scratch.save(placed.join(split, "key", "left_semi"), "open")
     other = open_rows.select(
-        "band", "key", F.col("doc").alias("b"), F.col("n_shingles").alias("size_b"), F.col("component").alias("component_b")
+        "key", F.col("doc").alias("b"), F.col("n_shingles").alias("size_b"), F.col("component").alias("component_b")
     )
     rest = scratch.save(
-        open_rows.join(other, ["band", "key"])
+        open_rows.join(other, "key")
         .filter((F.col("doc") > F.col("b")) & (F.col("component") != F.col("component_b")) & near_size)
         .select(F.col("doc").alias("a"), "b").distinct().join(first, ["a", "b"], "left_anti"),
         "rest",
     )
     across = _links(rest, texts, scratch, "links-across", shingle_words, percent)
     components = connected_components(found.union(across).union(members), scratch, "all")
-    scratch.drop("bands", "pairs", "open", "rest")
+    scratch.drop("shared", "pairs", "open", "rest")
     return (
         signed.select("doc", "n_shingles").join(components.withColumnRenamed("node", "doc"), "doc", "left")
         .select(
