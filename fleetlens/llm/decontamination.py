@@ -53,7 +53,7 @@ def _windows(items: DataFrame, counts: DataFrame, window: int, rarest: int) -> D
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   item_column: str = "item_id", item_text_column: str = "text", window: int = 10,
-                  rarest: int = 3, slack: int = 3) -> DataFrame:
+                  rarest: int = 2, slack: int = 3) -> DataFrame:
     """One row per row of ``docs``: the id, ``n_words``, and what it shares with ``benchmark``.
 
     ``passages`` lists (item_id, position, length) of every window of ``window``
@@ -87,7 +87,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
     )
     along = Window.partitionBy("doc", "text_hash", "item").orderBy("shift")
     rare = windows.groupBy("item").agg(
-        F.collect_list(F.struct("start", F.col("rare.at").alias("at"))).alias("windows")
+        F.collect_list(F.struct("start", F.col("rare.at").alias("at"))).alias("windows"),
+        F.min(F.size("rare")).alias("fewest"),
     )
 
     def complete(places: str) -> Column:
@@ -98,7 +99,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
         shifted.withColumn("exact", F.collect_set("at").over(along.rangeBetween(0, 0)))
         .withColumn("close", F.collect_set("at").over(along.rangeBetween(0, slack)))
         .groupBy("doc", "text_hash", "item", "shift").agg(F.first("exact").alias("exact"), F.first("close").alias("close"))
-        .join(rare, "item")
+        .join(rare, "item").filter(F.size("close") >= F.col("fewest"))
         .select("doc", "text_hash", "item", "shift", complete("exact").alias("starts"),
                 (F.size(complete("close")) > 0).alias("near"))
         .filter("near")
