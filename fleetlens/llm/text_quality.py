@@ -34,7 +34,8 @@ def _buckets(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.n
 
 
 def learn_ratios(docs: DataFrame, trusted_column: str, text_column: str = "text") -> np.ndarray:
-    """Log ratio of trusted to all documents for every bucket, with one added to each count.
+    """Log ratio of trusted to all documents for every bucket.  The fewer trusted words there
+    are, the closer the ratios stay to those of all documents.
 
     Every partition sends at most one row per bucket, and the driver gets 2^16 rows
     whatever the size of ``docs``.
@@ -60,10 +61,11 @@ def learn_ratios(docs: DataFrame, trusted_column: str, text_column: str = "text"
         .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted"))
         .toArrow()
     )
-    totals = np.ones((2, 1 << BUCKET_BITS))
+    totals = np.zeros((2, 1 << BUCKET_BITS))
     for row, name in enumerate(("raw", "trusted")):
-        totals[row, counts.column("bucket").to_numpy()] += counts.column(name).to_numpy()
-    raw, trusted = totals / totals.sum(axis=1, keepdims=True)
+        totals[row, counts.column("bucket").to_numpy()] = counts.column(name).to_numpy()
+    raw = (totals[0] + 1) / (totals[0] + 1).sum()
+    trusted = (totals[1] + totals.shape[1] * raw) / (totals[1].sum() + totals.shape[1])
     return np.log(trusted / raw).astype(np.float32)
 
 
