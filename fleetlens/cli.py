@@ -2,13 +2,14 @@
 
     python -m fleetlens QUERY FOLDER [--param NAME=VALUE ...] [--output PATH] [--show N]
 
-Parameters are passed to the query as keyword arguments (numbers are converted);
+Parameters are passed to the query as keyword arguments (as numbers where it takes numbers);
 ``--output`` writes the result as Parquet, otherwise ``--show`` rows are printed.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -45,13 +46,14 @@ QUERIES.update({
 })
 
 
-def _value(text: str):
-    for kind in (int, float):
-        try:
-            return kind(text)
-        except ValueError:
-            pass
-    return text
+def _arguments(query: Callable[..., DataFrame], params: dict[str, str]) -> dict[str, object]:
+    """``params`` as the query takes them: numbers where it declares numbers, else text."""
+    declared = inspect.signature(query).parameters
+    kinds = {name: str(declared[name].annotation) if name in declared else "" for name in params}
+    return {
+        name: text if "str" in kinds[name] or not kinds[name] else float(text) if "float" in kinds[name] else int(text)
+        for name, text in params.items()
+    }
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -65,7 +67,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)
     spark = build_session(master=args.master)
-    result = QUERIES[args.query](spark, args.folder, **{k: _value(v) for k, v in params.items()})
+    result = QUERIES[args.query](spark, args.folder, **_arguments(QUERIES[args.query], params))
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

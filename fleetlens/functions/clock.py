@@ -98,3 +98,15 @@ def on_utc_days(ts: Column | str, first: date | str | None, last: date | str | N
         end = datetime.combine(to_day(last) + timedelta(days=1), datetime.min.time(), tzinfo=timezone.utc)
         cond = cond & (c < F.lit(end))
     return cond
+
+
+def within_days(df, first: date | str | None, last: date | str | None):
+    """Rows of ``df`` with ``gps_time`` on a UTC day in [first, last]; the day folders of the
+    analytic points table outside that range are pruned before any file is opened."""
+    rows = df.where(on_utc_days("gps_time", first, last))
+    if "gps_date" in df.columns:
+        if first is not None:
+            rows = rows.where(F.col("gps_date") >= F.lit(to_day(first)))
+        if last is not None:
+            rows = rows.where(F.col("gps_date") <= F.lit(to_day(last)))
+    return rows

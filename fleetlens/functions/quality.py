@@ -40,12 +40,13 @@ def known_alert(alert: str = "alert") -> Column:
 
 
 def alert_code(name: str) -> str:
-    """Alert code of a code or a display name ('Harsh Braking' -> 'HB'); unknown
-    names raise ValueError."""
+    """Alert code of a code, a display name ('Harsh Braking' -> 'HB') or a name as in
+    requests ('harsh_cornering' -> 'RT'); unknown names raise ValueError."""
     if name in ALERT_NAMES:
         return name
+    plain = name.strip().lower().replace("_", " ")
     for code, full in ALERT_NAMES.items():
-        if full.lower() == name.strip().lower():
+        if plain == full.lower() or plain == "harsh cornering" and code == "RT":
             return code
     raise ValueError(f"unknown alert type {name!r}")
 

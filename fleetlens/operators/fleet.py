@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import clamp, days_before, on_utc_days, recent, to_day, utc_date, utc_hour
+from fleetlens.functions.clock import clamp, days_before, recent, to_day, to_instant, utc_date, utc_hour, within_days
 from fleetlens.functions.quality import alert_code, known_alert, overspeed, valid_coord
 from fleetlens.functions.rounding import round_half_even, round_half_up
 from fleetlens.sources.tables import Tables, table_query
@@ -286,7 +286,7 @@ def safe_drivers(tables: Tables, as_of: datetime | str | None = None, limit: int
     semi-join of at most 100 ids).
     """
     limit = clamp(limit, 5, 100)
-    as_of_date = to_day(as_of) if as_of is not None else None
+    as_of_date = to_day(to_instant(as_of)) if as_of is not None else None
     window = tables.driver_daily_scores.where(F.col("score_date") >= days_before(as_of_date, 30))
     per_device = window.groupBy("device_id").agg(
         F.avg("current_score").alias("_avg"),
@@ -354,18 +354,21 @@ def daily_alerts_range(tables: Tables, from_date: date | str | None = None,
 
 
 @table_query
-def density_heatmap(tables: Tables, from_date: date | str | None = None,
-                    to_date: date | str | None = None) -> DataFrame:
-    """The 20,000 busiest 0.0001-degree cells over a UTC date range."""
+def density_heatmap(tables: Tables, from_date: date | str | None = None, to_date: date | str | None = None,
+                    grid: DataFrame | None = None) -> DataFrame:
+    """The 20,000 busiest 0.0001-degree cells over a UTC date range, from the daily grid
+    roll-up (a built table through ``grid=``) or else from the points."""
     first, last = to_day(from_date, DEFAULT_FROM_DATE), to_day(to_date, DEFAULT_TO_DATE)
-    points = tables.gps_points.where(on_utc_days("gps_time", first, last) & valid_coord())
-    return (
-        points.groupBy(round_half_up("latitude", 4).alias("latitude_4dp"),
-                       round_half_up("longitude", 4).alias("longitude_4dp"))
-        .agg(F.count(F.lit(1)).alias("points"))
-        .orderBy(F.col("points").desc(), F.col("latitude_4dp").asc(), F.col("longitude_4dp").asc())
-        .limit(20_000)
-    )
+    if grid is not None:
+        days = grid.where(F.col("analytics_date").between(F.lit(first), F.lit(last)))
+        cells = days.groupBy("latitude_4dp", "longitude_4dp").agg(F.sum("points_count").alias("points"))
+    else:
+        cells = within_days(tables.gps_points, first, last).where(valid_coord()).groupBy(
+            round_half_up("latitude", 4).alias("latitude_4dp"), round_half_up("longitude", 4).alias("longitude_4dp")
+        ).agg(F.count(F.lit(1)).alias("points"))
+    return cells.orderBy(
+        F.col("points").desc(), F.col("latitude_4dp").asc(), F.col("longitude_4dp").asc()
+    ).limit(20_000)
 
 
 @table_query

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.filters import for_device
-from fleetlens.functions.clock import clamp, on_utc_days, recent, utc_date
+from fleetlens.functions.clock import clamp, recent, utc_date, within_days
 from fleetlens.functions.quality import MAX_CLEAN_SPEED, alert_name, has_coord, known_alert, overspeed, valid_coord
 from fleetlens.functions.rounding import round_half_up
 from fleetlens.sources.tables import Tables, table_query
@@ -129,7 +129,7 @@ def _map_rows(tables: Tables, as_of, day, device_id: str | None) -> DataFrame:
     day, or without a day the 500 newest of the last 24 hours."""
     rows = for_device(tables.gps_points, device_id).where(has_coord())
     if day is not None:
-        rows = rows.where(on_utc_days("gps_time", day, day))
+        rows = within_days(rows, day, day)
         rank = newest_first(MAP_POINTS, oldest=True)
     else:
         rows = recent(rows, as_of, hours=24)

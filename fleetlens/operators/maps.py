@@ -14,7 +14,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import clamp, on_utc_days, recent, to_day, to_instant, utc_date
+from fleetlens.functions.clock import clamp, recent, to_day, to_instant, utc_date, within_days
 from fleetlens.functions.geo import cell
 from fleetlens.functions.quality import alert_code, known_alert, valid_coord
 from fleetlens.functions.rounding import round_half_up
@@ -94,7 +94,8 @@ def driver_risk_map(tables: Tables, from_ts: datetime | str | None = None,
     and score (30-day average, 100 when unknown)."""
     first = to_instant(from_ts if from_ts is not None else DEFAULT_MAP_FROM)
     last = to_instant(to_ts if to_ts is not None else DEFAULT_MAP_TO)
-    rows = tables.gps_points.where(F.col("gps_time").between(F.lit(first), F.lit(last)) & valid_coord())
+    rows = within_days(tables.gps_points, first, last).where(
+        F.col("gps_time").between(F.lit(first), F.lit(last)) & valid_coord())
     latest = latest_point_rows(rows, ["latitude", "longitude", "device_speed", "gps_time"])
     profile = tables.device_behaviour_profile.select("device_id", "risk_category", "score_30day_avg")
     return latest.join(profile, "device_id", "left").select(
@@ -107,7 +108,7 @@ def grid_cells(points: DataFrame, from_date=None, to_date=None) -> DataFrame:
     longitude_4dp, points_count), optionally for a UTC date range only."""
     rows = points.where(valid_coord())
     if from_date is not None or to_date is not None:
-        rows = rows.where(on_utc_days("gps_time", from_date, to_date))
+        rows = within_days(rows, from_date, to_date)
     return rows.groupBy(utc_date("gps_time").alias("analytics_date"), cell("latitude", 4).alias("latitude_4dp"),
                         cell("longitude", 4).alias("longitude_4dp")).agg(F.count(F.lit(1)).alias("points_count"))
 
@@ -116,7 +117,7 @@ def daily_counts(points: DataFrame, from_date=None, to_date=None) -> DataFrame:
     """Points per UTC day of gps_time: (date, points_received)."""
     rows = points
     if from_date is not None or to_date is not None:
-        rows = rows.where(on_utc_days("gps_time", from_date, to_date))
+        rows = within_days(rows, from_date, to_date)
     return rows.groupBy(utc_date("gps_time").alias("date")).agg(F.count(F.lit(1)).alias("points_received"))
 
 

@@ -92,6 +92,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the file system that holds it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.exists(hadoop_path) and system.getFileStatus(hadoop_path).isDirectory()
+
+
 def current_folder(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest published version of ``root``, or None if there is none."""
     log_path = f"{root}/{_LOG}"

@@ -44,7 +44,6 @@ QUERIES = {
     "device_activity_calendar": scores.device_activity_calendar,
     "device_days": scores.device_days,
     "driver_profile": scores.driver_profile,
-    "device_fleet_comparison": scores.device_fleet_comparison,
     "device_latest_point": gps.device_latest_point,
     "device_gps_aggregate": gps.device_gps_aggregate,
     "device_gps_quality": gps.device_gps_quality,
@@ -53,7 +52,6 @@ QUERIES = {
     "device_map": gps.device_map,
     "device_route": gps.device_route,
     "device_bbox": gps.device_bbox,
-    "deceleration_spots": motion.deceleration_spots,
     "speed_profile": motion.speed_profile,
     "fleet_hotspots": maps.fleet_hotspots,
     "hotspot_top20": maps.hotspot_top20,
@@ -81,7 +79,6 @@ QUERIES = {
     "stream_gps_ingest": jobs.stream_gps_ingest,
     "stream_hotspot_refresh": jobs.stream_hotspot_refresh,
     "stream_trips": jobs.stream_trips,
-    "stream_decelerations": jobs.stream_decelerations,
     "device_summary": views.device_summary,
     "stream_hourly_alerts": jobs.stream_hourly_alerts,
 }
