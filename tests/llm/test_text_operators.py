@@ -139,7 +139,10 @@ def test_quality_counts(spark, docs):
     assert got[3].n_dup_lines == 1 and got[1].n_dup_lines == 0
     assert got[6].n_words == 0 and got[6].base_failed and not got[6].kept
     assert got[1].score > got[11].score
-    assert got[1].kept and not got[11].kept
+    # One trusted text says too little against another by the usual threshold, enough by a higher one.
+    assert got[1].kept and got[11].kept
+    strict = text_quality.judge_quality(docs, ratios, least_score=0.1).filter("kept").collect()
+    assert {1, 2} <= {row.doc_id for row in strict} and 11 not in {row.doc_id for row in strict}
 
 
 def test_tokens_decode_to_the_text(docs):
