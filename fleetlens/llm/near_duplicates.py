@@ -6,20 +6,23 @@ equal shingle sets form one class, and only the smallest id of a class goes on.
 every band, classes with equal keys are compared with the smallest of them.  Where
 that leaves a band's classes in several components, the pairs across components are
 compared too, so large groups of copies cost one comparison per member and no link
-is lost.  A pair counts as a link only after its full shingle sets were compared.
+is lost.  Parity sketches of the shingle sets rule out most unlike pairs before any text
+is moved.  A pair counts as a link only after its full shingle sets were compared.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm import arrays
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.scratch import Scratch
 
+SKETCH_LONGS = 16
+
 
 def _mix32(x: np.ndarray) -> np.ndarray:
     """A permutation of the 32-bit integers."""
@@ -70,10 +73,35 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray, coordinates: int) -> n
     return out
 
 
+def parity_sketches(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One row of ``SKETCH_LONGS`` 64-bit integers per set: each bit tells whether an odd
+    number of shingles fall on it.
+
+    A shingle that only one of two sets has changes one bit, so the sketches differ in at
+    most as many bits as the sets differ in shingles.
+    """
+    out = np.zeros((len(offsets) - 1) * SKETCH_LONGS, dtype=np.uint64)
+    rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    place = (shingles & np.uint64(SKETCH_LONGS * 64 - 1)).astype(np.int64)
+    np.bitwise_xor.at(out, rows * SKETCH_LONGS + (place >> 6), np.uint64(1) << (place & 63).astype(np.uint64))
+    return out.reshape(-1, SKETCH_LONGS)
+
+
+def _may_link(percent: int) -> Column:
+    """Whether sets of ``n_shingles`` and ``size_b`` shingles can be similar enough by their
+    sizes and sketches.  Never false for a link; sets of many thousand shingles fill their
+    sketches, so that only sizes tell them apart."""
+    differing = " + ".join(f"bit_count(sketch[{k}] ^ sketch_b[{k}])" for k in range(SKETCH_LONGS))
+    return F.expr(
+        f"100 * least(n_shingles, size_b) >= {percent} * greatest(n_shingles, size_b)"
+        f" and {100 + percent} * ({differing}) <= {100 - percent} * (n_shingles + size_b)"
+    )
+
+
 def signature_table(docs: DataFrame, id_column: str, text_column: str, shingle_words: int,
                     bands: int, rows: int) -> DataFrame:
-    """``doc, n_shingles, set_low, set_high, keys``: a 128-bit digest of the shingle set
-    and one key per band (none for empty sets)."""
+    """``doc, n_shingles, set_low, set_high, keys, sketch``: a 128-bit digest of the shingle
+    set, one key per band (none for empty sets) and the set's parity sketch."""
 
     def sign(batches):
         for batch in arrays.chunks(batches, "text"):
@@ -91,12 +119,14 @@ def signature_table(docs: DataFrame, id_column: str, text_column: str, shingle_w
                     batch.column("doc"), pa.array(sizes), pa.array(low), pa.array(high),
                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(full * bands)]), pa.int32()),
                                              pa.array(keys.reshape(-1).view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * SKETCH_LONGS, pa.int32()),
+                                             pa.array(parity_sketches(shingles, offsets).reshape(-1).view(np.int64))),
                 ],
-                names=["doc", "n_shingles", "set_low", "set_high", "keys"],
+                names=["doc", "n_shingles", "set_low", "set_high", "keys", "sketch"],
             )
 
     return docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text")).mapInArrow(
-        sign, "doc long, n_shingles long, set_low long, set_high long, keys array<long>"
+        sign, "doc long, n_shingles long, set_low long, set_high long, keys array<long>, sketch array<long>"
     )
 
 
@@ -153,44 +183,50 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     signed = scratch.save(signature_table(docs, id_column, text_column, shingle_words, bands, rows), "signatures")
     same_set = ["n_shingles", "set_low", "set_high"]
     sets = signed.filter("n_shingles > 0 and doc is not null")
-    classes = sets.groupBy(*same_set).agg(F.min(F.struct("doc", "keys")).alias("least"))
-    banded = classes.select(F.col("least.doc").alias("doc"), "n_shingles", F.explode("least.keys").alias("key"))
+    classes = scratch.save(
+        sets.groupBy(*same_set).agg(F.min(F.struct("doc", "keys", "sketch")).alias("least")).select(*same_set, "least.*"),
+        "classes",
+    )
+    banded = classes.select("doc", "n_shingles", F.explode("keys").alias("key"))
+    sketches = classes.select("doc", "n_shingles", "sketch")
+    sketches_b = sketches.toDF("b", "size_b", "sketch_b")
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
 
-    buckets = banded.groupBy("key").agg(
-        F.min("doc").alias("b"), F.min_by("n_shingles", "doc").alias("size_b"), F.count("*").alias("members")
-    ).filter("members > 1").drop("members")
-    shared = scratch.save(banded.join(buckets, "key"), "shared")
-    near_size = F.expr(f"100 * least(n_shingles, size_b) >= {percent} * greatest(n_shingles, size_b)")
+    buckets = banded.groupBy("key").agg(F.min("doc").alias("b"), F.count("*").alias("members"))
+    shared = scratch.save(banded.join(buckets.filter("members > 1").drop("members"), "key"), "shared")
     first = scratch.save(
-        shared.filter(near_size & (F.col("doc") != F.col("b"))).select(F.col("doc").alias("a"), "b").distinct(), "pairs"
+        shared.filter("doc != b").select("doc", "b").distinct()
+        .join(sketches, "doc").join(sketches_b, "b").filter(_may_link(percent))
+        .select(F.col("doc").alias("a"), "b").distinct(),
+        "pairs",
     )
     members = sets.join(
-        classes.select(*same_set, F.col("least.doc").alias("b")), same_set
+        classes.select(*same_set, F.col("doc").alias("b")), same_set
     ).filter("doc != b").select(F.col("doc").alias("a"), "b")
     found = _links(first, texts, scratch, "links", shingle_words, percent)
     groups = connected_components(found, scratch, "groups")
 
     # Classes that share a band but no component after the comparisons so far.
-    placed = shared.drop("b", "size_b").join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
+    placed = shared.drop("b").join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
         "component", F.coalesce("component", "doc")
     )
     split = placed.groupBy("key").agg(
         F.min("component").alias("low"), F.max("component").alias("high")
     ).filter("low != high").select("key")
-    open_rows = scratch.save(placed.join(split, "key", "left_semi"), "open")
+    open_rows = scratch.save(placed.join(split, "key", "left_semi").join(sketches, ["doc", "n_shingles"]), "open")
     other = open_rows.select(
-        "key", F.col("doc").alias("b"), F.col("n_shingles").alias("size_b"), F.col("component").alias("component_b")
+        "key", F.col("doc").alias("b"), F.col("n_shingles").alias("size_b"), F.col("component").alias("component_b"),
+        F.col("sketch").alias("sketch_b"),
     )
     rest = scratch.save(
         open_rows.join(other, "key")
-        .filter((F.col("doc") > F.col("b")) & (F.col("component") != F.col("component_b")) & near_size)
+        .filter((F.col("doc") > F.col("b")) & (F.col("component") != F.col("component_b")) & _may_link(percent))
         .select(F.col("doc").alias("a"), "b").distinct().join(first, ["a", "b"], "left_anti"),
         "rest",
     )
     across = _links(rest, texts, scratch, "links-across", shingle_words, percent)
     components = connected_components(found.union(across).union(members), scratch, "all")
-    scratch.drop("shared", "pairs", "open", "rest")
+    scratch.drop("classes", "shared", "pairs", "open", "rest")
     return (
         signed.select("doc", "n_shingles").join(components.withColumnRenamed("node", "doc"), "doc", "left")
         .select(

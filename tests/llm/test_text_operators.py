@@ -79,6 +79,17 @@ def test_near_duplicates_match_all_pairs(docs):
     assert got[11] == (2997, 11, True)
 
 
+def test_sketches_never_differ_more_than_their_sets():
+    random = np.random.default_rng(3)
+    pool = random.integers(0, 1 << 63, 3000).astype(np.uint64)
+    sets = [np.sort(random.choice(pool, size, replace=False)) for size in (0, 1, 40, 41, 700, 2900)]
+    offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+    sketches = near_duplicates.parity_sketches(np.concatenate(sets), offsets)
+    for x, a in zip(sets, sketches):
+        for y, b in zip(sets, sketches):
+            assert np.bitwise_count(a ^ b).sum() <= len(np.setxor1d(x, y))
+
+
 def test_near_duplicates_follow_chains_of_edits(spark):
     # Each text changes one more word of the same sixty: near its neighbours, far from the first.
     base = words_of(0, 60).split()
