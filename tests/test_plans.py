@@ -1,8 +1,10 @@
 """Table-building jobs: loads, roll-ups, hotspot summary and export."""
 
+import json
 import os
 
 import duckdb
+from pyspark.sql import functions as F
 
 from fleetlens.plans import export, ingest, rollups
 from fleetlens.plans.views import device_full_analysis, device_summary, driver_score
@@ -27,6 +29,18 @@ def test_points_ingest_collapses_replays_and_flags(spark, odd_dir, scratch_dir):
     assert len(reports) == 2 and '"rows": ' in reports[0]["report"]
 
 
+def test_points_load_reports_rows_without_a_key(spark, odd_dir, scratch_dir):
+    folder, target = os.path.join(scratch_dir, "null-keys"), os.path.join(scratch_dir, "null-keys-loaded")
+    points = spark.read.parquet(os.path.join(odd_dir, "gps_points.parquet")).limit(20)
+    # One reading that has lost its device id, made up for the test.
+    broken = points.limit(1).withColumn("device_id", F.lit(None).cast("string"))
+    points.union(broken).write.parquet(os.path.join(folder, "gps_points.parquet"))
+    loaded = ingest.gps_points_ingest(spark, folder, target=target)
+    assert loaded.filter("device_id is null").count() == 0
+    report = json.loads(spark.read.json(os.path.join(target, "_load_reports")).first()["report"])
+    assert report["null_key_rows"] == 1
+
+
 def test_daily_scores_load_keeps_latest_version_and_is_idempotent(spark, odd_dir, scratch_dir):
     target = os.path.join(scratch_dir, "scores")
     sql = """
