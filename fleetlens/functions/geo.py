@@ -18,6 +18,13 @@ def cell(col: str | Column, decimals: int) -> Column:
     return round_half_up(col, decimals)
 
 
+def great_circle_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
+    """Distance in km between two positions on a sphere of radius 6371 km (haversine)."""
+    north, east = F.radians(F.col(lat_b) - F.col(lat_a)), F.radians(F.col(lon_b) - F.col(lon_a))
+    bow = F.pow(F.sin(north / 2), 2) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.pow(F.sin(east / 2), 2)
+    return F.asin(F.sqrt(F.least(bow, F.lit(1.0)))) * (2 * 6371.0)
+
+
 def tile(col: str | Column, size_deg: float) -> Column:
     """Integer tile index of a coordinate for tiles ``size_deg`` degrees wide."""
     c = F.col(col) if isinstance(col, str) else col

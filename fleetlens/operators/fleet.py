@@ -51,9 +51,10 @@ def latest_devices(tables: Tables, limit: int = 12) -> DataFrame:
     top = latest.orderBy(*order).limit(limit)
     profile = tables.device_behaviour_profile.select(
         "device_id", "risk_category", "score_today", "score_7day_avg", "last_updated")
-    # The left side holds at most 50 rows, so only it is broadcast.
+    # At most 50 ids are broadcast, and only their profiles go on to the join.
+    chosen = profile.join(F.broadcast(top.select("device_id")), "device_id", "left_semi")
     return (
-        F.broadcast(top).join(profile, "device_id", "left")
+        top.join(chosen, "device_id", "left")
         .select("device_id", "latest_score_date", "latest_score_update", "risk_category",
                 "score_today", "score_7day_avg", "last_updated")
         .orderBy(*order)

@@ -103,6 +103,20 @@ def driver_risk_map(tables: Tables, from_ts: datetime | str | None = None,
         F.coalesce(F.col("score_30day_avg"), F.lit(100.0)).alias("driver_score"))
 
 
+@table_query
+def alert_rate_map(tables: Tables, from_date: date | str | None = None, to_date: date | str | None = None) -> DataFrame:
+    """Where driving is risky rather than merely busy: per 0.01-degree cell over a UTC date
+    range, its valid points, alerts of each type and alerts per 1,000 points."""
+    first, last = to_day(from_date, DEFAULT_FROM_DATE), to_day(to_date, DEFAULT_TO_DATE)
+    codes = {"harsh_braking": "HB", "harsh_acceleration": "HA", "harsh_cornering": "RT"}
+    cells = within_days(tables.gps_points, first, last).where(valid_coord()).groupBy(
+        cell("latitude", 2).alias("latitude"), cell("longitude", 2).alias("longitude")
+    ).agg(F.count(F.lit(1)).alias("points"),
+          *[F.count(F.when(F.col("alert") == code, 1)).alias(name) for name, code in codes.items()])
+    alerts = F.col("harsh_braking") + F.col("harsh_acceleration") + F.col("harsh_cornering")
+    return cells.withColumn("alert_rate_per_1k", alerts / F.col("points") * 1000)
+
+
 def grid_cells(points: DataFrame, from_date=None, to_date=None) -> DataFrame:
     """Daily 0.0001-degree grid of valid points: (analytics_date, latitude_4dp,
     longitude_4dp, points_count), optionally for a UTC date range only."""

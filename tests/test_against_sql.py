@@ -4,8 +4,8 @@ the copy with nulls, repeated rows and repeated keys."""
 import pytest
 
 from fleetlens.duckdb_sql import query_sql
-from fleetlens.operators import density, display, fleet, gps, maps, motion, scores, search, trips
-from fleetlens.plans import ingest, rollups, views
+from fleetlens.operators import checks, density, display, fleet, gps, maps, motion, scores, search, trips
+from fleetlens.plans import behaviour, ingest, rollups, views
 from fleetlens.streaming import jobs
 from tests.compare import assert_same_rows
 
@@ -68,6 +68,11 @@ QUERIES = {
     "device_search": search.device_search,
     "route_endpoints": display.route_endpoints,
     "trip_day_summary": trips.trip_day_summary,
+    "trip_flows": trips.trip_flows,
+    "data_quality_report": checks.data_quality_report,
+    "alert_code": checks.alert_spellings,
+    "alert_rate_map": maps.alert_rate_map,
+    "behaviour_profile_build": behaviour.behaviour_profile_build,
     "gps_points_ingest": ingest.gps_points_ingest,
     "daily_scores_load": ingest.daily_scores_load,
     "behaviour_profiles_load": ingest.behaviour_profiles_load,
