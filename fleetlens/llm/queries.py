@@ -65,7 +65,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdict of every document; those labelled good are the trusted ones."""
     docs = _table(spark, folder, "documents")
-    good = _table(spark, folder, "labels").filter("quality = 1").select("doc_id").distinct().withColumn("trusted", F.lit(True)).hint("merge")
+    good = _table(spark, folder, "labels").filter("quality = 1").select("doc_id").distinct().withColumn("trusted", F.lit(True)).hint("broadcast")
     return judge_quality(docs, learn_ratios(docs.select("doc_id", "text").join(good, "doc_id", "left"), "trusted"))
 
 

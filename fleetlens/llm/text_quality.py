@@ -1,8 +1,9 @@
 """Quality of documents: counts for plain rules, and how much a text reads like trusted ones.
 
-Words and word pairs are hashed into a fixed number of buckets.  Their counts over all
-documents and over the trusted ones give two multinomials; a text's score is the mean
-logarithm of the ratio of the two over its words and pairs.
+Words and word pairs are hashed into buckets, whose number grows with that of distinct
+words and pairs.  Their counts over all documents and over the trusted ones give two
+multinomials; a text's score is the mean logarithm of the ratio of the two over its words
+and pairs.
 """
 
 from __future__ import annotations
@@ -14,59 +15,127 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm import arrays
 
-BUCKET_BITS = 16
+#: More to a bucket, and rare words of bad texts drown among others; fewer, and good texts
+#: that are not among the trusted ones lose by words that only they have.
+PER_BUCKET = 10
+LEAST_BUCKETS = 1 << 16
+_PART_BITS = 16
+_SKETCH = 1024
+_HELD_KEYS = 1 << 23
 _PLAIN_FIELDS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 _SYMBOLS = np.zeros(256, dtype=bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
 
 
-def _buckets(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of every word and of every pair of neighbours, and the row each stands in."""
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word and of every pair of neighbours, and the row each stands in."""
     words = arrays.span_hashes(arrays.LOWER[data], starts, ends)
     pairs, at = arrays.window_hashes(words, first, 2)
     rows = np.arange(len(first) - 1)
-    hashes = np.concatenate([words, pairs])
-    return (
-        (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64),
-        np.concatenate([np.repeat(rows, np.diff(first)), np.repeat(rows, np.diff(at))]),
-    )
+    return np.concatenate([words, pairs]), np.concatenate([np.repeat(rows, np.diff(first)), np.repeat(rows, np.diff(at))])
+
+
+def _buckets(hashes: np.ndarray, count: int) -> np.ndarray:
+    """Bucket of every hash, out of ``count`` (below 2^32)."""
+    return ((hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
+
+
+def _hashed(batches):
+    """Hashes of the words and pairs of every slice of texts, and whether each is trusted."""
+    for batch in arrays.chunks(batches, "text"):
+        data, offsets = arrays.text_bytes(batch.column("text"))
+        hashes, rows = _hashes(data, *arrays.spans(~arrays.WHITE_SPACE[data], offsets))
+        yield hashes, batch.column("trusted").to_numpy(zero_copy_only=False).astype(bool)[rows]
+
+
+def _survey(docs: DataFrame) -> tuple[int, int, int]:
+    """Number of buckets for ``docs``, and of all and of trusted words and pairs.
+
+    Distinct ones are estimated from the smallest hashes, to some 3 %; every partition
+    sends one row of at most 8 KB.
+    """
+
+    def survey(batches):
+        least, raw, good = np.zeros(0, np.uint64), 0, 0
+        for hashes, trusted in _hashed(batches):
+            new = hashes[hashes < least[-1]] if len(least) == _SKETCH else hashes
+            least = np.unique(np.concatenate([least, new]))[:_SKETCH]
+            raw, good = raw + len(hashes), good + int(trusted.sum())
+        yield pa.RecordBatch.from_arrays([pa.array([least.tobytes()], pa.binary()), pa.array([raw]), pa.array([good])],
+                                         names=["least", "raw", "trusted"])
+
+    found = docs.mapInArrow(survey, "least binary, raw long, trusted long").toArrow().to_pydict()
+    least = np.unique(np.frombuffer(b"".join(found["least"]), np.uint64))[:_SKETCH]
+    distinct = len(least) if len(least) < _SKETCH else int((_SKETCH - 1) / (float(least[-1]) / 2.0**64))
+    return max(LEAST_BUCKETS, distinct // PER_BUCKET), sum(found["raw"]), sum(found["trusted"])
+
+
+def _pack(keys: np.ndarray, times: np.ndarray) -> bytes:
+    """Ascending keys and their counts, compressed: mostly small steps and small counts."""
+    values = np.concatenate([np.diff(keys, prepend=0), times]).astype("<u4")
+    return pa.compress(values.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, count: int) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(pa.decompress(packed, 8 * count, "zstd", asbytes=True), np.uint8)
+    steps, times = np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").reshape(2, -1).astype(np.int64)
+    return np.cumsum(steps), times
 
 
 def learn_ratios(docs: DataFrame, trusted_column: str, text_column: str = "text") -> np.ndarray:
     """Log ratio of trusted to all documents for every bucket.  The fewer trusted words there
     are, the closer the ratios stay to those of all documents.
 
-    Every partition sends at most one row per bucket, and the driver gets 2^16 rows
-    whatever the size of ``docs``.
+    ``docs`` is read twice: to choose the number of buckets, and to count.  The counts are
+    added up and turned into ratios on the executors, in parts of 2^16 buckets; the driver
+    gets four bytes for every bucket, that is for every ten distinct words and pairs.
     """
-
-    def count(batches):
-        totals = np.zeros((2, 1 << BUCKET_BITS), dtype=np.int64)
-        for batch in arrays.chunks(batches, "text"):
-            data, offsets = arrays.text_bytes(batch.column("text"))
-            spans = arrays.spans(~arrays.WHITE_SPACE[data], offsets)
-            buckets, rows = _buckets(data, *spans)
-            trusted = batch.column("trusted").to_numpy(zero_copy_only=False).astype(bool)
-            totals[0] += np.bincount(buckets, minlength=1 << BUCKET_BITS)
-            totals[1] += np.bincount(buckets[trusted[rows]], minlength=1 << BUCKET_BITS)
-        seen = np.flatnonzero(totals[0])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(seen), pa.array(totals[0, seen]), pa.array(totals[1, seen])], names=["bucket", "raw", "trusted"]
+    texts = docs.select(F.col(text_column).alias("text"), F.coalesce(trusted_column, F.lit(False)).alias("trusted"))
+    size, all_raw, all_trusted = _survey(texts)
+
+    def packed(held):
+        # The lowest bit of a key tells trusted from other texts.
+        keys, times = np.unique(np.concatenate(held), return_counts=True)
+        parts, starts = np.unique(keys >> (_PART_BITS + 1), return_index=True)
+        ends = [*starts[1:], len(keys)]
+        inside = keys & ((2 << _PART_BITS) - 1)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(parts), pa.array(np.subtract(ends, starts)),
+             pa.array([_pack(inside[a:b], times[a:b]) for a, b in zip(starts, ends)], pa.binary())],
+            names=["part", "size", "packed"],
         )
 
-    counts = (
-        docs.select(F.col(text_column).alias("text"), F.coalesce(trusted_column, F.lit(False)).alias("trusted"))
-        .mapInArrow(count, "bucket long, raw long, trusted long")
-        .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted"))
-        .toArrow()
+    def count(batches):
+        held, waiting = [], 0
+        for hashes, trusted in _hashed(batches):
+            held.append(_buckets(hashes, size) << 1 | trusted)
+            waiting += len(hashes)
+            if waiting >= _HELD_KEYS:
+                yield packed(held)
+                held, waiting = [], 0
+        if waiting:
+            yield packed(held)
+
+    def compare(part: pa.Table) -> pa.Table:
+        totals = np.zeros(2 << _PART_BITS)
+        for number, own in zip(part.column("size").to_pylist(), part.column("packed").to_pylist()):
+            keys, times = _unpack(own, number)
+            totals[keys] += times
+        other, trusted = totals.reshape(-1, 2).T
+        raw = (other + trusted + 1) / (all_raw + size)
+        ratios = np.log((trusted + size * raw) / (all_trusted + size) / raw).astype(np.float32)
+        return pa.table({"part": part.column("part")[:1], "ratios": pa.array([ratios.tobytes()], pa.binary())})
+
+    found = (
+        texts.mapInArrow(count, "part long, size long, packed binary")
+        .groupBy("part").applyInArrow(compare, "part long, ratios binary").toArrow()
     )
-    totals = np.zeros((2, 1 << BUCKET_BITS))
-    for row, name in enumerate(("raw", "trusted")):
-        totals[row, counts.column("bucket").to_numpy()] = counts.column(name).to_numpy()
-    raw = (totals[0] + 1) / (totals[0] + 1).sum()
-    trusted = (totals[1] + totals.shape[1] * raw) / (totals[1].sum() + totals.shape[1])
-    return np.log(trusted / raw).astype(np.float32)
+    out = np.full(size, np.log(size / (all_trusted + size)), dtype=np.float32)
+    for part, ratios in zip(found.column("part").to_pylist(), found.column("ratios")):
+        place = out[part << _PART_BITS : (part + 1) << _PART_BITS]
+        place[:] = np.frombuffer(ratios.as_buffer(), np.float32)[: len(place)]
+    return out
 
 
 def _plain_counts(data: np.ndarray, offsets: np.ndarray, starts, ends, first) -> list[np.ndarray]:
@@ -122,9 +191,9 @@ def judge_quality(docs: DataFrame, ratios: np.ndarray, id_column: str = "doc_id"
         for batch in arrays.chunks(batches, "text"):
             data, offsets = arrays.text_bytes(batch.column("text"))
             starts, ends, first = arrays.spans(~arrays.WHITE_SPACE[data], offsets)
-            buckets, rows = _buckets(data, starts, ends, first)
+            hashes, rows = _hashes(data, starts, ends, first)
             count = batch.num_rows
-            total = np.bincount(rows, weights=weights.value[buckets], minlength=count)
+            total = np.bincount(rows, weights=weights.value[_buckets(hashes, len(weights.value))], minlength=count)
             score = total / np.maximum(np.bincount(rows, minlength=count), 1)
             columns = [np.diff(first), *_plain_counts(data, offsets, starts, ends, first), score]
             yield pa.RecordBatch.from_arrays(

@@ -156,6 +156,18 @@ def test_quality_counts(spark, docs):
     assert {1, 2} <= {row.doc_id for row in strict} and 11 not in {row.doc_id for row in strict}
 
 
+def test_bad_texts_stand_out_among_many_words(spark):
+    # Made-up words: nearly all stand once in good texts, those of bad texts ten times each.
+    draw = np.random.default_rng(2)
+    good = [" ".join(f"{word:x}" for word in row) for row in draw.integers(1 << 40, size=(600, 2500)).tolist()]
+    bad = [" ".join(f"z{word}" for word in row) for row in draw.integers(2500, size=(10, 2500)).tolist()]
+    rows = [(k, text, k < 300) for k, text in enumerate(good + bad)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, trusted boolean").repartition(4)
+    ratios = text_quality.learn_ratios(docs, "trusted")
+    judged = text_quality.judge_quality(docs, ratios).filter("kept").select("doc_id").collect()
+    assert sorted(row.doc_id for row in judged) == list(range(600))
+
+
 def test_tokens_decode_to_the_text(docs):
     encoded = byte_bpe.encode(docs)
     rows = byte_bpe.decode(encoded.withColumn("copy", F.col("token_ids"))).collect()
