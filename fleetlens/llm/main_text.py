@@ -25,8 +25,9 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
     "sub sup time tt u var wbr".split()
 )
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("head script style template noscript title svg iframe select button textarea object".split())
+_IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 _CLOSED_BY_NEXT = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th"}
 
 ARTICLE_NAMES = (
@@ -70,7 +71,14 @@ class _Blocks(HTMLParser):
             if last == tag:
                 return
 
+    def _leave_head(self):
+        """An open head ends, also without its end tag, where anything begins that it cannot hold."""
+        if self.open and self.open[-1][0] == "head":
+            self._pop("head")
+
     def handle_starttag(self, tag, attrs):
+        if tag not in _IN_HEAD:
+            self._leave_head()
         if tag == "br":
             self.text.append(" ")
             return
@@ -104,6 +112,8 @@ class _Blocks(HTMLParser):
             self._pop(tag)
 
     def handle_data(self, data):
+        if not data.isspace():
+            self._leave_head()
         if not self.unseen:
             self.text.append(data)
             if self.links:

@@ -88,3 +88,9 @@ def test_main_text_without_the_rest(spark):
         (1, "Story 900\nSome bold text & more of it.\nAnother line of story 900."), (2, ""), (3, ""), (4, ""), (5, story), (5, story)
     ]
     assert main_text.extract_main_text(pages.limit(0), weights).count() == 0
+
+
+def test_head_without_end_tag():
+    head = "<html><head><meta charset='utf-8'><title>no</title>\n<noscript><img src='x'>no</noscript><template><p>no</p></template>"
+    for body in ("<body><p>Text", "<p>Text", "<b>Text</b>", "Text", "</head><body><p>Text", "<head><body>Text"):
+        assert [text for _, text, _ in main_text.text_blocks(head + body)] == ["Text"]
