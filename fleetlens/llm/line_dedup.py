@@ -2,8 +2,8 @@
 
 Documents are taken in batches of ascending ids.  Hashes of the lines seen so far
 lie in runs: tables bucketed and sorted by hash.  A new batch is merge-anti-joined with
-every run; what no run holds becomes a run of its own, with the document it came from.  As soon as a level has
-``fan_in`` runs they are compacted into one run of the next level, so a batch meets
+every run; what no run holds becomes a run of its own, with the document it came from.  Before a batch, levels
+with ``fan_in`` runs are compacted into one run of the next level, so a batch meets
 only a logarithmic number of runs, and runs are never shuffled for a join.
 """
 
@@ -25,7 +25,7 @@ _LAST = (1 << 63) - 1
 class LineRuns:
     """Levelled runs of line hashes, each a bucketed and sorted table."""
 
-    def __init__(self, spark: SparkSession, scratch: Scratch, fan_in: int = 4):
+    def __init__(self, spark: SparkSession, scratch: Scratch, fan_in: int = 2):
         self.spark, self.scratch, self.fan_in = spark, scratch, fan_in
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[str]] = [[]]
@@ -42,6 +42,7 @@ class LineRuns:
     def add(self, lines: DataFrame) -> DataFrame:
         """Store those of ``lines`` (hash and first document) that no run holds as a run
         of their own and return it."""
+        self.compact()
         fresh = self._write(reduce(lambda left, run: left.join(run, _HASH, "left_anti"), self.runs(), lines))
         self.levels[0].append(fresh)
         return self.spark.table(fresh)
@@ -121,7 +122,6 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
         dropped.append(scratch.save(
             again.groupBy("doc", "text_hash").agg(F.collect_set("position").alias("positions")), f"dropped-{number}"
         ))
-        seen.compact()
     seen.close()
 
     text = F.coalesce(F.col(text_column), F.lit(""))

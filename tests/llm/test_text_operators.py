@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.llm import byte_bpe, language_id, near_duplicates, text_quality, toxicity
+from fleetlens.llm import byte_bpe, language_id, line_dedup, near_duplicates, text_quality, toxicity
 from fleetlens.llm.decontamination import find_passages, items_in_passages, words_in_passages
 from fleetlens.llm.line_dedup import drop_repeated_lines
 
@@ -67,6 +67,24 @@ def test_repeated_lines_stay_in_the_smallest_id(docs):
         assert by_key(map(tuple, out.select("doc_id", "text", "n_lines", "n_dropped").collect())) == by_key(want)
 
 
+def test_line_runs_are_merged_only_for_later_batches(docs, monkeypatch):
+    steps = []
+
+    class Watched(line_dedup.LineRuns):
+        def runs(self):
+            steps.append(sum(map(len, self.levels[1:])))
+            return super().runs()
+
+        def _write(self, rows):
+            steps.append("write")
+            return super()._write(rows)
+
+    monkeypatch.setattr(line_dedup, "LineRuns", Watched)
+    drop_repeated_lines(docs)
+    # The last batch meets a merged run, and nothing is written after its own.
+    assert steps[-2:] == [1, "write"]
+
+
 def test_near_duplicates_match_all_pairs(docs):
     out = near_duplicates.near_duplicates(docs, shingle_words=4)
     got = {row.doc_id: (row.n_shingles, row.component_id, row.kept) for row in out.collect()}
