@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.byte_bpe import decode, encode
 from fleetlens.llm.decontamination import find_passages, items_in_passages, words_in_passages
 from fleetlens.llm.language_id import identify_language, learn_languages
+from fleetlens.llm.licences import scan_licences
 from fleetlens.llm.line_dedup import drop_repeated_lines
 from fleetlens.llm.main_text import extract_main_text, learn_blocks
+from fleetlens.llm.merkle import merkle_manifest, row_digest
 from fleetlens.llm.near_duplicates import near_duplicates
 from fleetlens.llm.scratch import Scratch
 from fleetlens.llm.text_quality import judge_quality, learn_ratios
 from fleetlens.llm.toxicity import learn_toxicity, score_toxicity
 from fleetlens.llm.url_rules import judge_urls
+from fleetlens.llm.vector_codes import encode_vectors
 from fleetlens.llm.warc import read_archives, write_archives
 
 URL_RULES = [
@@ -112,3 +117,37 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extract_main_text(pages, learn_blocks(pages)).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
     )
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle leaf and proof of every document.  One in seven is checked as if its length had
+    been tampered with, to show that such rows no longer lead to the root."""
+    docs = _table(spark, folder, "documents")
+
+    def digest(n_chars: Column) -> Column:
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    tampered = F.when((_fold(7) == 0) & F.col("n_chars").isNotNull(), digest(F.col("n_chars") + 1))
+    leaves = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("leaf"), tampered.alias("found"))
+    siblings = F.array_join(F.transform("proof", lambda run: F.concat(run["before"], run["after"])), "")
+    return merkle_manifest(leaves, found_column="found").select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", "verified"
+    )
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Code of every embedding, its error, and a digest of the codebooks."""
+    codes, codebooks = encode_vectors(_table(spark, folder, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.reshape(-1).tolist())).encode()).hexdigest()
+    return codes.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    found = scan_licences(_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", "n_words", F.size("names").cast("long").alias("n_base"),
+        F.array_min("names.at").cast("long").alias("first_word"), F.array_max("names.at").cast("long").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("names.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"), "score",
+    )
