@@ -17,34 +17,47 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.scratch import Scratch
 
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 256
+STRIDE = 64
 
 
 def nearest_entries(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of the nearest of ``entries`` for every row of ``parts`` (the lower one of
-    equally near ones), and its squared distance."""
+    equally near ones), and its squared distance.
+
+    Parts are sorted by sum too: those of a block start together and move outward ``STRIDE``
+    entries at a time, until none of them can find a nearer or equally near one.
+    """
     size = entries.shape[1]
+    peak = max(np.abs(parts).max(initial=0), np.abs(entries).max(initial=0))
+    # Floating-point products are exact below 2^53, and much faster.
+    kind = np.float64 if size * (2 * int(peak)) ** 2 < 1 << 53 else np.int64
     order = np.argsort(entries.sum(axis=1), kind="stable")
-    entries = entries[order]
-    sums, own = entries.sum(axis=1), parts.sum(axis=1)
-    begin = np.searchsorted(sums, own)
-    best = np.full(len(parts), np.iinfo(np.int64).max // size)
+    sums, own = entries.sum(axis=1)[order], parts.sum(axis=1)
+    entries = entries[order].astype(kind)
+    squares = (entries**2).sum(axis=1)
+    farthest = np.iinfo(np.int64).max // (2 * size)
+    best = np.full(len(parts), farthest)
     index = np.full(len(parts), len(entries))
-    open_rows = {0: np.arange(len(parts)), -1: np.arange(len(parts))}
-    for step in range(len(entries)):
-        for side, rows in open_rows.items():
-            at = begin[rows] + (step if side == 0 else side - step)
-            inside = (at >= 0) & (at < len(entries))
-            rows, at = rows[inside], at[inside]
-            near = (sums[at] - own[rows]) ** 2 <= best[rows] * size
-            rows, at = rows[near], at[near]
-            open_rows[side] = rows
-            apart = parts[rows] - entries[at]
-            distance = np.einsum("ij,ij->i", apart, apart)
-            better = (distance < best[rows]) | (distance == best[rows]) & (order[at] < index[rows])
-            best[rows[better]], index[rows[better]] = distance[better], order[at[better]]
-        if not any(map(len, open_rows.values())):
-            break
+    by_sum = np.argsort(own, kind="stable")
+    for block in range(0, len(parts), BLOCK_ROWS):
+        rows = by_sum[block : block + BLOCK_ROWS]
+        vectors = parts[rows].astype(kind)
+        lengths = (vectors**2).sum(axis=1)
+        near, place = best[rows], index[rows]
+        low = high = int(np.searchsorted(sums, own[rows[len(rows) // 2]]))
+        while low > 0 or high < len(entries):
+            for reach in (slice(max(low - STRIDE, 0), low), slice(high, high + STRIDE)):
+                distance = squares[reach] - 2 * (vectors @ entries[reach].T) + lengths[:, None]
+                least = distance.min(axis=1, initial=farthest).astype(np.int64)
+                first = np.where(distance == least[:, None], order[reach], len(order)).min(axis=1, initial=len(order))
+                better = (least < near) | (least == near) & (first < place)
+                near, place = np.where(better, least, near), np.where(better, first, place)
+            low, high = max(low - STRIDE, 0), min(high + STRIDE, len(entries))
+            below = low > 0 and ((own[rows] - sums[low - 1]).clip(0) ** 2 <= near * size).any()
+            above = high < len(entries) and ((sums[high] - own[rows]).clip(0) ** 2 <= near * size).any()
+            low, high = low if below else 0, high if above else len(entries)
+        best[rows], index[rows] = near, place
     return index, best
 
 
@@ -54,8 +67,7 @@ def _assigned(batch: pa.RecordBatch, codebooks: np.ndarray) -> Iterator[tuple[np
     vectors = vectors.reshape(batch.num_rows, len(codebooks), -1)
     for position, entries in enumerate(codebooks):
         parts = np.ascontiguousarray(vectors[:, position])
-        blocks = [nearest_entries(parts[at : at + BLOCK_ROWS], entries) for at in range(0, len(parts), BLOCK_ROWS)]
-        yield parts, np.concatenate([b[0] for b in blocks]), np.concatenate([b[1] for b in blocks])
+        yield parts, *nearest_entries(parts, entries)
 
 
 def _moved(vectors: DataFrame, codebooks: np.ndarray) -> np.ndarray:
