@@ -16,6 +16,11 @@ from pyspark.sql import Window
 from fleetlens.llm.scratch import Scratch
 from fleetlens.llm.text import ascii_lower, with_row_key
 
+# Tasks that share the matches of one common item.
+ITEM_SHARES = 32
+# Texts are moved for comparison if their hash modulo this is that of a text with a match.
+TAGS = 1 << 20
+
 _NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -37,14 +42,19 @@ def _items(benchmark: DataFrame, id_column: str, text_column: str) -> DataFrame:
 def _windows(items: DataFrame, counts: DataFrame, window: int, rarest: int) -> DataFrame:
     """``item, start, rare``: each window's rarest terms with their places in the item.
 
-    Windows with a term that no document holds are left out.
+    Windows with a term that no document holds are left out, and so are those that
+    repeat an earlier window of the item: they occur in the same places.
     """
+    last = F.greatest(F.size("words") - window, F.lit(0))
+    starts = items.select("item", "words", F.explode(F.sequence(F.lit(0), last)).alias("start"))
+    starts = starts.groupBy("item", F.slice("words", F.col("start") + 1, window).alias("words")).agg(F.min("start").alias("start"))
     places = items.select("item", F.size("words").alias("length"), F.posexplode("words").alias("at", "term"))
     last = F.greatest(F.col("length") - window, F.lit(0))
     begins = F.sequence(F.greatest(F.col("at") - window + 1, F.lit(0)), F.least("at", last))
     return (
         places.join(counts, "term", "left")
         .select("item", F.explode(begins).alias("start"), F.struct(F.coalesce("n", F.lit(0)).alias("n"), "at", "term").alias("place"))
+        .join(starts.select("item", "start"), ["item", "start"], "left_semi")
         .groupBy("item", "start").agg(F.sort_array(F.collect_list("place")).alias("places"))
         .filter(F.col("places")[0]["n"] > 0)
         .select("item", "start", F.slice("places", 1, rarest).alias("rare"))
@@ -91,6 +101,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
         F.min(F.size("rare")).alias("fewest"),
     )
 
+    def shared(table: DataFrame) -> DataFrame:
+        return table.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(ITEM_SHARES - 1))))
+
     def complete(places: str) -> Column:
         inside = F.filter("windows", lambda w: F.size(F.array_except(w["at"], F.col(places))) == 0)
         return F.transform(inside, lambda w: w["start"])
@@ -99,11 +112,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
         shifted.withColumn("exact", F.collect_set("at").over(along.rangeBetween(0, 0)))
         .withColumn("close", F.collect_set("at").over(along.rangeBetween(0, slack)))
         .groupBy("doc", "text_hash", "item", "shift").agg(F.first("exact").alias("exact"), F.first("close").alias("close"))
-        .join(rare, "item").filter(F.size("close") >= F.col("fewest"))
-        .select("doc", "text_hash", "item", "shift", complete("exact").alias("starts"),
+        .withColumn("share", F.pmod("text_hash", F.lit(ITEM_SHARES)).cast("int"))
+        .join(shared(rare), ["item", "share"]).filter(F.size("close") >= F.col("fewest"))
+        .select("doc", "text_hash", "item", "share", "shift", complete("exact").alias("starts"),
                 (F.size(complete("close")) > 0).alias("near"))
         .filter("near")
-        .join(items, "item")
+        .join(shared(items), ["item", "share"])
         .groupBy("doc", "text_hash")
         .agg(F.collect_list(F.struct("item_id", "shift", "starts", "words")).alias("found"))
     )
@@ -119,13 +133,19 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
             match["item_id"].alias("item_id"), (match["shift"] + start).alias("position"), size.alias("length")
         ))
 
+    # Only texts with a match go to where the matches are, at every size alike.
+    tag = F.pmod("text_hash", F.lit(TAGS))
+    tags = found.select(F.pmod("_hash", F.lit(TAGS)).alias("tag")).distinct().withColumn("matched", F.lit(True))
+    counted = (
+        rows.withColumn("tag", tag).join(F.broadcast(tags), "tag", "left")
+        .select("doc", "text_hash", F.size(text_words(F.col("text"))).cast("long").alias("n_words"), F.when(F.col("matched"), F.col("text")).alias("text"))
+    )
     found_here = F.coalesce("found", F.array().cast(found.schema["found"].dataType))
     return (
-        rows.join(found, F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_hash")), "left")
-        .select("doc", text_words(F.col("text")).alias("words"), found_here.alias("found"))
+        counted.join(found.hint("merge"), F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_hash")), "left")
+        .select("doc", "n_words", text_words(F.col("text")).alias("words"), found_here.alias("found"))
         .select(
-            F.col("doc").alias(id_column), F.size("words").cast("long").alias("n_words"),
-            F.flatten(F.transform("found", copied)).alias("passages"),
+            F.col("doc").alias(id_column), "n_words", F.flatten(F.transform("found", copied)).alias("passages"),
             F.array_sort(F.array_distinct(F.transform("found", lambda m: m["item_id"]))).alias("near_items"),
         )
     )

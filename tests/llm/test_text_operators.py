@@ -124,7 +124,8 @@ def test_near_duplicates_follow_chains_of_edits(spark):
 
 
 def test_benchmark_passages_match_a_plain_search(spark, docs):
-    items = [(1, words_of(10, 25)), (2, "One, TWO"), (3, words_of(900, 9)), (4, ""), (5, None), (1, words_of(10, 25)), (6, "no such words")]
+    items = [(1, words_of(10, 25)), (2, "One, TWO"), (3, words_of(900, 9)), (4, ""), (5, None), (1, words_of(10, 25)), (6, "no such words"),
+             (7, "w0 w1 " * 30), (8, "é lan " * 40)]
     find = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+").findall
     windows = {}
     for item, text in items:
