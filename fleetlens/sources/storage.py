@@ -7,7 +7,7 @@
 * ``publish`` / ``read_current`` -- replace a table as a whole without readers ever
   seeing a half-written state: every build is written to its own version folder,
   and only after its commit is the version appended to the table's log.  Readers
-  take the newest logged version.
+  take the newest logged version.  ``remove_replaced`` drops old versions.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 _LOG = "_versions"
 
+# Version folders that this process wrote and may remove once they are replaced.
+_own_versions: dict[str, list[str]] = {}
+
 
 def _suffix(source: str | None) -> str:
     if not source:
@@ -56,7 +59,7 @@ def checkpoint_location(spark: SparkSession, name: str, target: str | None = Non
     return f"{root.rstrip('/')}/{name}{_suffix(source)}"
 
 
-def _new_version() -> str:
+def new_version() -> str:
     # Sortable by time; the suffix keeps two writers apart.
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
@@ -71,7 +74,7 @@ def publish(df: DataFrame, root: str, partition_by: list[str] | None = None,
     Parquet write when a table needs its own layout.
     """
     spark = df.sparkSession
-    version = _new_version()
+    version = new_version()
     folder = f"{root}/version={version}"
     if write is not None:
         write(folder)
@@ -82,9 +85,18 @@ def publish(df: DataFrame, root: str, partition_by: list[str] | None = None,
         writer.parquet(folder)
     (spark.createDataFrame([(version, folder)], "version string, folder string")
      .coalesce(1).write.mode("append").json(f"{root}/{_LOG}"))
+    _own_versions.setdefault(root, []).append(folder)
     return folder
 
 
+def remove_replaced(spark: SparkSession, root: str, keep: int = 2) -> None:
+    """Remove all but the newest ``keep`` versions of ``root`` that this process wrote.  A
+    reader may still be on the one before the newest."""
+    versions = _own_versions.get(root, [])
+    while len(versions) > max(keep, 1):
+        remove_folder(spark, versions.pop(0))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the file system that holds it."""
     jvm = spark.sparkContext._jvm
@@ -99,6 +111,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(hadoop_path) and system.getFileStatus(hadoop_path).isDirectory()
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in the folder ``path``."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in system.listStatus(hadoop_path)]
+
+
 def current_folder(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest published version of ``root``, or None if there is none."""
     log_path = f"{root}/{_LOG}"
