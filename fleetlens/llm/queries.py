@@ -13,7 +13,6 @@ from fleetlens.llm.language_id import identify_language, learn_languages
 from fleetlens.llm.licences import scan_licences
 from fleetlens.llm.line_dedup import drop_repeated_lines
 from fleetlens.llm.main_text import extract_main_text, learn_blocks
-from fleetlens.llm.merkle import merkle_manifest, row_digest
 from fleetlens.llm.near_duplicates import near_duplicates
 from fleetlens.llm.scratch import Scratch
 from fleetlens.llm.text_quality import judge_quality, learn_ratios
@@ -119,22 +118,6 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Merkle leaf and proof of every document.  One in seven is checked as if its length had
-    been tampered with, to show that such rows no longer lead to the root."""
-    docs = _table(spark, folder, "documents")
-
-    def digest(n_chars: Column) -> Column:
-        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
-
-    tampered = F.when((_fold(7) == 0) & F.col("n_chars").isNotNull(), digest(F.col("n_chars") + 1))
-    leaves = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("leaf"), tampered.alias("found"))
-    siblings = F.array_join(F.transform("proof", lambda run: F.concat(run["before"], run["after"])), "")
-    return merkle_manifest(leaves, found_column="found").select(
-        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", "verified"
-    )
-
-
 def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Code of every embedding, its error, and a digest of the codebooks."""
     codes, codebooks = encode_vectors(_table(spark, folder, "embeddings"))
