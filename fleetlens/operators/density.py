@@ -6,20 +6,22 @@ points x overlapping boxes.  Here the join runs on cells instead of points:
 
 1. Per cell, the statistics of its points (points, distinct devices, distinct
    days, latest day) and the raw extent of those points.
-2. Boxes and cells meet on a tile key.  Each box picks the coarsest tile size
-   at which it covers at most ``MAX_TILES_PER_BOX`` tiles; every cell carries
-   its tile at each size, so the equi-join finds all cells near a box without a
-   nested-loop join.
-3. A cell whose raw extent lies inside the box contributes its statistics as
-   they are.  Only cells whose points straddle a box edge are re-aggregated from
-   their raw points, filtered by the box -- the result is exact.
+2. Boxes and cells meet on tiles of a pyramid, each size four times the one below.  A
+   box takes the smallest size at which it covers at most ``MAX_TILES_PER_BOX`` tiles,
+   and the tiles on its edge are cut into those of the next size below.
+3. Every tile has a list of its busiest cells.  From a tile wholly inside the box only
+   the cells on that list can be among the box's busiest; so a wide box, as one wrong
+   position makes it, reads short lists, however many cells the fleet has.
+4. In tiles on the edge, a cell whose raw extent lies inside the box contributes its
+   statistics as they are.  Only cells whose points straddle a box edge are re-aggregated
+   from their raw points, filtered by the box -- the result is exact.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import clamp, recent, utc_date
@@ -28,83 +30,107 @@ from fleetlens.functions.quality import valid_coord
 from fleetlens.operators.gps import device_boxes
 from fleetlens.sources.tables import Tables, table_query
 
-TILE_SIZES_DEG = (0.1, 1.0, 10.0, 360.0)
-MAX_TILES_PER_BOX = 64
+# Powers of two, so that tile borders of all sizes coincide exactly.
+TILE_SIZES_DEG = tuple(0.125 * 4**k for k in range(7))
+MAX_TILES_PER_BOX = 16
 TILE_MARGIN_DEG = 0.0001
 MIN_POINTS = 5
+_TILE = ["level", "tile_lat", "tile_lon"]
+
+
+def _busiest_first(*keys: str) -> Column:
+    """Rank of a cell among those with the same ``keys``."""
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(
+        F.col("devices").desc(), F.col("points").desc(), F.col("latitude").asc(), F.col("longitude").asc()))
 
 
 def _tiles_of_cells(cells: DataFrame) -> DataFrame:
     """One row per cell and tile size: (level, tile_lat, tile_lon), in one pass."""
     tiles = F.array(*[
-        F.struct(F.lit(i).alias("level"), tile("lat4", size).alias("tile_lat"), tile("lon4", size).alias("tile_lon"))
+        F.struct(F.lit(i).alias("level"), tile("latitude", size).alias("tile_lat"), tile("longitude", size).alias("tile_lon"))
         for i, size in enumerate(TILE_SIZES_DEG)
     ])
     return cells.select("*", F.explode(tiles).alias("_t")).select("*", "_t.*").drop("_t")
 
 
 def _tiles_of_boxes(boxes: DataFrame) -> DataFrame:
-    """Each box's tiles at the coarsest level where it spans few enough tiles.
+    """The tiles that make up each box, and whether each is ``inside`` it as a whole.
+
+    The tiles cover the box widened by ``TILE_MARGIN_DEG`` (more than half a cell), so
+    every cell with a point inside the box is found even when its rounded coordinate
+    lies just outside, or falls on a tile border; tiles inside keep the same margin."""
+    size_of = F.element_at(F.array(*map(F.lit, TILE_SIZES_DEG)), F.col("level") + 1)
+
+    def span(axis: str, size: float | Column) -> tuple[Column, Column]:
+        return (F.floor((F.col(f"min_{axis}") - TILE_MARGIN_DEG) / size).cast("long"),
+                F.floor((F.col(f"max_{axis}") + TILE_MARGIN_DEG) / size).cast("long"))
+
+    def within(axis: str, last: float) -> Column:
+        low, high = F.col(f"tile_{axis}") * size_of, (F.col(f"tile_{axis}") + 1) * size_of
+        return (F.greatest(low, F.lit(-last)) - TILE_MARGIN_DEG >= F.col(f"min_{axis}")) & (
+            F.least(high, F.lit(last)) + TILE_MARGIN_DEG <= F.col(f"max_{axis}"))
 
-    The tile range covers the box widened by ``TILE_MARGIN_DEG`` (more than half a
-    cell), so every cell with a point inside the box is found even when its
-    rounded coordinate lies just outside, or falls on a tile border."""
-    lo_lat, hi_lat = F.col("min_lat") - TILE_MARGIN_DEG, F.col("max_lat") + TILE_MARGIN_DEG
-    lo_lon, hi_lon = F.col("min_lon") - TILE_MARGIN_DEG, F.col("max_lon") + TILE_MARGIN_DEG
     level = F.lit(len(TILE_SIZES_DEG) - 1)
     for i in reversed(range(len(TILE_SIZES_DEG) - 1)):
-        size = TILE_SIZES_DEG[i]
-        n = (tile(hi_lat, size) - tile(lo_lat, size) + 1) * (tile(hi_lon, size) - tile(lo_lon, size) + 1)
-        level = F.when(n <= MAX_TILES_PER_BOX, F.lit(i)).otherwise(level)
-    staged = boxes.withColumn("level", level)
-    size_of = F.element_at(F.array(*[F.lit(s) for s in TILE_SIZES_DEG]), F.col("level") + 1)
-    lat_tiles = F.sequence(F.floor(lo_lat / size_of), F.floor(hi_lat / size_of))
-    lon_tiles = F.sequence(F.floor(lo_lon / size_of), F.floor(hi_lon / size_of))
-    return (staged.withColumn("tile_lat", F.explode(lat_tiles)).withColumn("tile_lon", F.explode(lon_tiles))
-            .select("device_id", "min_lat", "max_lat", "min_lon", "max_lon", "level",
-                    F.col("tile_lat").cast("long"), F.col("tile_lon").cast("long")))
-
-
-def nearby_cells(points: DataFrame, min_points: int = 0, device_id: str | None = None) -> DataFrame:
+        (south, north), (west, east) = (span(axis, TILE_SIZES_DEG[i]) for axis in ("lat", "lon"))
+        level = F.when((north - south + 1) * (east - west + 1) <= MAX_TILES_PER_BOX, F.lit(i)).otherwise(level)
+    inside = within("lat", 90.0) & within("lon", 180.0)
+    tiles = (
+        boxes.withColumn("level", level)
+        .withColumn("tile_lat", F.explode(F.sequence(*span("lat", size_of))))
+        .withColumn("tile_lon", F.explode(F.sequence(*span("lon", size_of)))).withColumn("inside", inside)
+    )
+    cut = ~F.col("inside") & (F.col("level") > 0)
+    quarters = F.sequence(F.lit(0), F.lit(3))
+    edges = (
+        tiles.where(cut).withColumn("level", F.col("level") - 1)
+        .withColumn("tile_lat", F.explode(F.transform(quarters, lambda k: F.col("tile_lat") * 4 + k)))
+        .withColumn("tile_lon", F.explode(F.transform(quarters, lambda k: F.col("tile_lon") * 4 + k)))
+        .where(F.col("tile_lat").between(*span("lat", size_of)) & F.col("tile_lon").between(*span("lon", size_of)))
+        .withColumn("inside", inside)
+    )
+    return tiles.where(~cut).unionByName(edges).withColumnRenamed("device_id", "box_device")
+
+
+def nearby_cells(points: DataFrame, min_points: int = 0, device_id: str | None = None,
+                 limit: int | None = None) -> DataFrame:
     """Per device box, every fleet cell with more than ``min_points`` points inside
     it: (device_id, latitude, longitude, devices, points, active_days, latest_date).
+    With ``limit``, cells that cannot be among a box's ``limit`` busiest may be missing.
 
     ``points``: valid readings (device_id, latitude, longitude, gps_time).  A cell
     holding ``min_points`` or fewer points in all cannot pass inside any box, so
     such cells are dropped before the join.
     """
-    pts = points.select("device_id", "latitude", "longitude", utc_date("gps_time").alias("day"),
-                        cell("latitude", 4).alias("lat4"), cell("longitude", 4).alias("lon4"))
-    boxes = device_boxes(pts if device_id is None else pts.where(F.col("device_id") == device_id))
-    cells = pts.groupBy("lat4", "lon4").agg(
+    pts = points.select("device_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
+                        utc_date("gps_time").alias("day"), cell("latitude", 4).alias("latitude"),
+                        cell("longitude", 4).alias("longitude"))
+    boxes = device_boxes(points if device_id is None else points.where(F.col("device_id") == device_id))
+    cells = pts.groupBy("latitude", "longitude").agg(
         F.count(F.lit(1)).alias("points"), F.countDistinct("device_id").alias("devices"),
         F.countDistinct("day").alias("active_days"), F.max("day").alias("latest_date"),
-        F.min("latitude").alias("lo_lat"), F.max("latitude").alias("hi_lat"),
-        F.min("longitude").alias("lo_lon"), F.max("longitude").alias("hi_lon")
+        F.min("lat").alias("lo_lat"), F.max("lat").alias("hi_lat"), F.min("lon").alias("lo_lon"), F.max("lon").alias("hi_lon")
     ).where(F.col("points") > min_points)
-    pairs = (
-        _tiles_of_boxes(boxes).withColumnRenamed("device_id", "box_device")
-        .join(_tiles_of_cells(cells), ["level", "tile_lat", "tile_lon"])
-        .where((F.col("hi_lat") >= F.col("min_lat")) & (F.col("lo_lat") <= F.col("max_lat"))
-               & (F.col("hi_lon") >= F.col("min_lon")) & (F.col("lo_lon") <= F.col("max_lon")))
-    )
-    inside = ((F.col("lo_lat") >= F.col("min_lat")) & (F.col("hi_lat") <= F.col("max_lat"))
-              & (F.col("lo_lon") >= F.col("min_lon")) & (F.col("hi_lon") <= F.col("max_lon")))
-    whole = pairs.where(inside).select(
-        F.col("box_device").alias("device_id"), F.col("lat4").alias("latitude"), F.col("lon4").alias("longitude"),
-        "devices", "points", "active_days", "latest_date")
-    straddling = pairs.where(~inside).select("box_device", "lat4", "lon4", "min_lat", "max_lat", "min_lon", "max_lon")
+    tiles, tiled = _tiles_of_boxes(boxes), _tiles_of_cells(cells)
+    lists = tiled if limit is None else tiled.withColumn("_rank", _busiest_first(*_TILE)).where(F.col("_rank") <= limit)
+    result = [F.col("box_device").alias("device_id"), "latitude", "longitude", "devices", "points", "active_days", "latest_date"]
+    inner = tiles.where("inside").join(lists, _TILE).select(*result)
+
+    edge = tiles.where("not inside").join(tiled, _TILE).where(
+        (F.col("hi_lat") >= F.col("min_lat")) & (F.col("lo_lat") <= F.col("max_lat"))
+        & (F.col("hi_lon") >= F.col("min_lon")) & (F.col("lo_lon") <= F.col("max_lon")))
+    covered = ((F.col("lo_lat") >= F.col("min_lat")) & (F.col("hi_lat") <= F.col("max_lat"))
+               & (F.col("lo_lon") >= F.col("min_lon")) & (F.col("hi_lon") <= F.col("max_lon")))
+    straddling = edge.where(~covered).select("box_device", "latitude", "longitude", "min_lat", "max_lat", "min_lon", "max_lon")
     partial = (
-        straddling.join(pts.withColumnRenamed("device_id", "pts_device"), ["lat4", "lon4"])
-        .where(F.col("latitude").between(F.col("min_lat"), F.col("max_lat"))
-               & F.col("longitude").between(F.col("min_lon"), F.col("max_lon")))
-        .groupBy(F.col("box_device").alias("device_id"), F.col("lat4").alias("latitude"),
-                 F.col("lon4").alias("longitude"))
-        .agg(F.countDistinct("pts_device").alias("devices"), F.count(F.lit(1)).alias("points"),
+        straddling.join(pts, ["latitude", "longitude"])
+        .where(F.col("lat").between(F.col("min_lat"), F.col("max_lat")) & F.col("lon").between(F.col("min_lon"), F.col("max_lon")))
+        .groupBy("box_device", "latitude", "longitude")
+        .agg(F.countDistinct("device_id").alias("devices"), F.count(F.lit(1)).alias("points"),
              F.countDistinct("day").alias("active_days"), F.max("day").alias("latest_date"))
-        .where(F.col("points") > min_points)
+        .where(F.col("points") > min_points).select(*result)
     )
-    return whole.unionByName(partial)
+    return inner.unionByName(edge.where(covered).select(*result)).unionByName(partial)
 
 
 @table_query
@@ -117,8 +143,6 @@ def nearby_density(tables: Tables, as_of: datetime | str | None = None, limit: i
     limit = clamp(limit, 10, 500)
     points = recent(tables.gps_points, as_of, days=30).where(valid_coord()).select(
         "device_id", "latitude", "longitude", "gps_time")
-    cells = nearby_cells(points, MIN_POINTS, device_id)
-    w = Window.partitionBy("device_id").orderBy(F.col("devices").desc(), F.col("points").desc(),
-                                                F.col("latitude").asc(), F.col("longitude").asc())
-    return (cells.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= limit)
+    cells = nearby_cells(points, MIN_POINTS, device_id, limit)
+    return (cells.withColumn("_rank", _busiest_first("device_id")).where(F.col("_rank") <= limit)
             .select("device_id", "latitude", "longitude", "devices", "points", "active_days", "latest_date"))

@@ -292,3 +292,33 @@ def test_device_search_rules(spark, odd_dir):
     # '_' is a one-character wildcard
     wild = device_search(spark, odd_dir, q=some_id[:-1] + "_", limit=100).collect()
     assert some_id in {r["device_id"] for r in wild}
+
+
+def test_nearby_density_of_world_wide_boxes(spark):
+    """Boxes from one street to the whole world against every pair of point and box."""
+    import random
+    from collections import Counter
+    from datetime import datetime, timedelta
+
+    draw = random.Random(8)
+    places = [(draw.uniform(-60, 70), draw.uniform(-170, 170)) for _ in range(40)]
+    wide = {"d0": [(-90.0, -180.0), (90.0, 180.0)], "d1": [(0.0, 0.0)], "d2": [(90.0, 10.0)], "d3": [(-33.1, 151.2), (48.1, 11.5)]}
+    rows = []
+    for k in range(12):
+        spots = wide.get(f"d{k}", []) + draw.choices(places, k=12) + [places[k]] * 3
+        for lat, lon in spots:
+            for _ in range(draw.randrange(1, 5)):
+                rows.append({"device_id": f"d{k}", "latitude": lat, "longitude": lon, "gps_time": datetime(2025, 3, 1) + timedelta(days=k % 2)})
+    rows += [{"device_id": f"near{k}", "latitude": places[k][0], "longitude": places[k][1]} for k in range(40) for _ in range(3)]
+    got = {}
+    for r in nearby_density(tables(spark, gps_rows(spark, rows)), as_of=AS_OF, limit=10).collect():
+        got.setdefault(r["device_id"], []).append((-r["devices"], -r["points"], r["latitude"], r["longitude"]))
+    count = Counter((round(r["latitude"], 4), round(r["longitude"], 4)) for r in rows)
+    owners = {}
+    for r in rows:
+        owners.setdefault((round(r["latitude"], 4), round(r["longitude"], 4)), set()).add(r["device_id"])
+    for device in {r["device_id"] for r in rows}:
+        lats, lons = zip(*[(r["latitude"], r["longitude"]) for r in rows if r["device_id"] == device])
+        inside = [(-len(owners[c]), -n, *c) for c, n in count.items() if n > 5
+                  and min(lats) - 0.08 <= c[0] <= max(lats) + 0.08 and min(lons) - 0.08 <= c[1] <= max(lons) + 0.08]
+        assert sorted(got.get(device, [])) == sorted(inside)[:10], device
