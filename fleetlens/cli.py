@@ -14,14 +14,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fleetlens.operators import approx, density, display, fleet, gps, maps, motion, quality, scores, search, trips
-from fleetlens.plans import export, ingest, rollups, views
+from fleetlens.operators import approx, checks, density, display, fleet, gps, maps, motion, quality, scores, search, trips
+from fleetlens.plans import audit, behaviour, export, forecast, ingest, rollups, track, views
 from fleetlens.session import build_session
 from fleetlens.streaming import jobs
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     f.__name__: f
-    for module in (approx, density, display, fleet, gps, maps, motion, quality, scores, search, trips)
+    for module in (approx, checks, density, display, fleet, gps, maps, motion, quality, scores, search, trips)
     for f in vars(module).values()
     if callable(f) and getattr(f, "__wrapped__", None) is not None and f.__module__ == module.__name__
 }
@@ -34,6 +34,11 @@ QUERIES.update({
     "latest_position_rollup": rollups.latest_position_rollup,
     "hotspot_summary_refresh": rollups.hotspot_summary_refresh,
     "alert_points_rollup": rollups.alert_points_rollup,
+    "behaviour_profile_build": behaviour.behaviour_profile_build,
+    "track_build": track.track_build,
+    "shared_device_ids": track.shared_device_ids,
+    "score_alert_audit": audit.score_alert_audit,
+    "alert_forecast": forecast.alert_forecast,
     "normalized_export": export.normalized_export,
     "device_summary": views.device_summary,
     "driver_score": views.driver_score,

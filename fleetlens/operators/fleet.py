@@ -358,8 +358,9 @@ def daily_alerts_range(tables: Tables, from_date: date | str | None = None,
 def density_heatmap(tables: Tables, from_date: date | str | None = None, to_date: date | str | None = None,
                     grid: DataFrame | None = None) -> DataFrame:
     """The 20,000 busiest 0.0001-degree cells over a UTC date range, from the daily grid
-    roll-up (a built table through ``grid=``) or else from the points."""
+    roll-up (that of ``tables``, or a built table through ``grid=``) or else from the points."""
     first, last = to_day(from_date, DEFAULT_FROM_DATE), to_day(to_date, DEFAULT_TO_DATE)
+    grid = grid if grid is not None else tables.grid
     if grid is not None:
         days = grid.where(F.col("analytics_date").between(F.lit(first), F.lit(last)))
         cells = days.groupBy("latitude_4dp", "longitude_4dp").agg(F.sum("points_count").alias("points"))

@@ -139,8 +139,9 @@ def daily_counts(points: DataFrame, from_date=None, to_date=None) -> DataFrame:
 def points_analyzed_by_day(tables: Tables, from_date: date | str | None = None, to_date: date | str | None = None,
                            grid: DataFrame | None = None) -> DataFrame:
     """Valid points per UTC day in [from_date, to_date], from the daily grid roll-up
-    (a built table through ``grid=``, else derived from the points)."""
+    (that of ``tables``, or a built table through ``grid=``, else derived from the points)."""
     first, last = to_day(from_date, DEFAULT_FROM_DATE), to_day(to_date, DEFAULT_TO_DATE)
+    grid = grid if grid is not None else tables.grid
     if grid is None:
         grid = grid_cells(tables.gps_points, first, last)
     return (grid.where(F.col("analytics_date").between(F.lit(first), F.lit(last)))
@@ -151,8 +152,9 @@ def points_analyzed_by_day(tables: Tables, from_date: date | str | None = None,
 def points_received_by_day(tables: Tables, from_date: date | str | None = None, to_date: date | str | None = None,
                            metrics: DataFrame | None = None) -> DataFrame:
     """All points per UTC day in [from_date, to_date], from the daily metrics roll-up
-    (a built table through ``metrics=``, else derived from the points)."""
+    (those of ``tables``, or a built table through ``metrics=``, else derived from the points)."""
     first, last = to_day(from_date, DEFAULT_FROM_DATE), to_day(to_date, DEFAULT_TO_DATE)
+    metrics = metrics if metrics is not None else tables.daily_counts
     if metrics is None:
         metrics = daily_counts(tables.gps_points, first, last)
     return (metrics.where(F.col("date").between(F.lit(first), F.lit(last)))

@@ -33,7 +33,7 @@ def driven_km(points: DataFrame, first_day: date, chunk_seconds: int = DEFAULT_C
                          great_circle_km("prev_latitude", "prev_longitude", "latitude", "longitude").alias("km"))
     return driven.where(
         (F.col("seconds") > 0) & (F.col("seconds") <= MAX_LEG_SECONDS)
-        & (F.col("km") / (F.col("seconds") / 3600) <= MAX_CLEAN_SPEED)
+        & (F.col("km") * 3600 <= MAX_CLEAN_SPEED * F.col("seconds"))
     ).groupBy("device_id").agg(F.sum("km").alias("km_30d"))
 
 

@@ -70,8 +70,9 @@ def device_full_analysis(tables: Tables, days: int = 30, as_of: datetime | str |
     """Per device and look-back of ``days`` (7-90): daily history, alert totals,
     fleet comparison, score statistics, activity calendar and GPS quality.
 
-    Row lists (history, calendar, the fleet comparison rows of the latest date)
-    are bounded arrays; the other parts are structs.
+    Row lists (history, calendar, the fleet comparison rows of the latest date) are
+    arrays, the other parts structs.  Equal rows stand in a list once, with their number
+    in ``copies``, so a list stays short however often a row was delivered.
     """
     days = clamp(days, 7, 90)
     instant = to_instant(as_of)
@@ -81,8 +82,9 @@ def device_full_analysis(tables: Tables, days: int = 30, as_of: datetime | str |
         return df.select("device_id", F.struct(*[c for c in df.columns if c != "device_id"]).alias(name))
 
     def as_array(df: DataFrame, name: str) -> DataFrame:
-        cols = [c for c in df.columns if c != "device_id"]
-        return df.groupBy("device_id").agg(F.array_sort(F.collect_list(F.struct(*cols))).alias(name))
+        rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+        cols = [c for c in rows.columns if c != "device_id"]
+        return rows.groupBy("device_id").agg(F.array_sort(F.collect_list(F.struct(*cols))).alias(name))
 
     history = scores.device_daily_history(tables, days=days, device_id=device_id)
     history = history.select(*SCORE_ROW_COLUMNS)

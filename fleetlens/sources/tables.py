@@ -8,6 +8,7 @@ from collections.abc import Callable
 from typing import TypeVar, cast
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.sources.schemas import ANALYTIC_POINTS, DEVICE_BEHAVIOUR_PROFILE, DRIVER_DAILY_SCORES, GPS_POINTS
 from fleetlens.sources.storage import read_current
@@ -30,6 +31,9 @@ class Tables:
         self.source = source
         self._loader = loader
         self._cache: dict[str, DataFrame] = {}
+        # Built roll-ups of the points, where they are current (see ``with_rollups``).
+        self.grid: DataFrame | None = None
+        self.daily_counts: DataFrame | None = None
 
     def _get(self, name: str) -> DataFrame:
         if name not in self._cache:
@@ -48,6 +52,18 @@ class Tables:
     def device_behaviour_profile(self) -> DataFrame:
         return self._get(PROFILES_TABLE)
 
+    def with_rollups(self, grid: DataFrame, daily_counts: DataFrame) -> "Tables":
+        """The same tables; the density map and the daily panels read the built daily ``grid``
+        and ``daily_counts`` instead of the points.
+
+        Only if these are current: if they count fewer or more points than the table holds,
+        everything is read from the points.  The table's count comes from its file footers."""
+        bundle = Tables(self.spark, self._get, self.source)
+        counted = daily_counts.agg(F.sum("points_received")).first()[0] or 0
+        if counted == self.gps_points.count():
+            bundle.grid, bundle.daily_counts = grid, daily_counts
+        return bundle
+
     @classmethod
     def parquet(cls, spark: SparkSession, folder: str) -> "Tables":
         """Tables stored as ``<folder>/<name>.parquet`` (a file or a directory)."""

@@ -5,7 +5,7 @@ import pytest
 
 from fleetlens.duckdb_sql import query_sql
 from fleetlens.operators import checks, density, display, fleet, gps, maps, motion, scores, search, trips
-from fleetlens.plans import behaviour, ingest, rollups, views
+from fleetlens.plans import audit, behaviour, ingest, rollups, track, views
 from fleetlens.streaming import jobs
 from tests.compare import assert_same_rows
 
@@ -73,6 +73,9 @@ QUERIES = {
     "alert_code": checks.alert_spellings,
     "alert_rate_map": maps.alert_rate_map,
     "behaviour_profile_build": behaviour.behaviour_profile_build,
+    "track_build": track.track_build,
+    "shared_device_ids": track.shared_device_ids,
+    "score_alert_audit": audit.score_alert_audit,
     "gps_points_ingest": ingest.gps_points_ingest,
     "daily_scores_load": ingest.daily_scores_load,
     "behaviour_profiles_load": ingest.behaviour_profiles_load,
