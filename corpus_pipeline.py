@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.byte_bpe import encode
+from fleetlens.llm.byte_bpe import decode, encode
 from fleetlens.llm.decontamination import find_passages
 from fleetlens.llm.language_id import identify_language, learn_languages
 from fleetlens.llm.line_dedup import drop_repeated_lines
@@ -44,8 +44,12 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document and the byte offset at which each token ends."""
-    return encode(docs).select("doc_id", "lang", "source", "token_ids", "token_ends")
+    """Token ids of every document, the byte offset at which each token ends, and the text
+    that the tokens give back."""
+    encoded = encode(docs).withColumn("tokens", F.struct("token_ids", "token_ends"))
+    return decode(encoded.select("doc_id", "lang", "source", "tokens", "token_ids")).select(
+        "doc_id", "lang", "source", "tokens.*", F.col("decoded").cast("string").alias("text")
+    )
 
 
 STAGES = [
