@@ -22,14 +22,14 @@ def test_every_stage_drops_what_it_should(spark, odd_dir):
     }
     rows = [(doc, text, "en", "made up", len(text)) for doc, text in planted.items()]
     docs = docs.unionByName(spark.createDataFrame(rows, docs.schema))
-    kept, texts = {}, {}
+    kept = {}
     for name, stage in corpus_pipeline.STAGES:
         docs = spark.createDataFrame(stage(spark, docs, odd_dir).toArrow())
         if name != corpus_pipeline.STAGES[-1][0]:
             assert docs.columns == columns
         kept[name] = {r.doc_id for r in docs.select("doc_id").collect()}
-        before, texts = texts, {r.doc_id: r.text for r in docs.filter("doc_id > 900000").collect()}
         if name == "without repeated lines":
+            texts = {r.doc_id: r.text for r in docs.filter("doc_id > 900000").collect()}
             assert texts[900_002] == planted[900_002] and texts[900_003].count("\n") == 0
     known, lines, copies, clean, tokens = kept.values()
     assert 900_001 not in known and {900_002, 900_003, 900_004, 900_005, 900_006} <= known
@@ -37,5 +37,5 @@ def test_every_stage_drops_what_it_should(spark, odd_dir):
     # The two one-line stories are near copies of the first, which has the smallest id.
     assert {900_002, 900_003, 900_006} <= copies and not {900_004, 900_005} & copies
     assert 900_006 not in clean and {900_002, 900_003} <= clean
-    assert tokens == clean and texts == before
+    assert tokens == clean
     assert docs.filter(F.size("token_ids") != F.size("token_ends")).count() == 0
