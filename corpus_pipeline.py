@@ -15,7 +15,7 @@ from fleetlens.llm.decontamination import find_passages
 from fleetlens.llm.language_id import identify_language, learn_languages
 from fleetlens.llm.line_dedup import drop_repeated_lines
 from fleetlens.llm.near_duplicates import near_duplicates
-from fleetlens.llm.scratch import Scratch
+from fleetlens.sources.scratch import Scratch
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

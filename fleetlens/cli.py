@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from fleetlens.operators import approx, checks, density, display, fleet, gps, maps, motion, quality, scores, search, trips
-from fleetlens.plans import audit, behaviour, export, forecast, ingest, rollups, track, views
+from fleetlens.plans import audit, behaviour, estimate, export, forecast, ingest, rollups, track, views, zones
 from fleetlens.session import build_session
 from fleetlens.streaming import jobs
 
@@ -39,6 +39,8 @@ QUERIES.update({
     "shared_device_ids": track.shared_device_ids,
     "score_alert_audit": audit.score_alert_audit,
     "alert_forecast": forecast.alert_forecast,
+    "alert_zones": zones.alert_zones,
+    "day_score_estimate": estimate.day_score_estimate,
     "normalized_export": export.normalized_export,
     "device_summary": views.device_summary,
     "driver_score": views.driver_score,
