@@ -1,19 +1,17 @@
 """Language of a text by character models with interpolated Kneser-Ney smoothing.
 
-Characters fall into 64 classes: a-z, 37 classes for all other letters, and one for
-everything else, which ends a word.  Four classes make a 24-bit key.  The keys seen in
-training lie in one sorted array beside their log probability in every language; keys
-not seen back off to tables of the shorter contexts.  The language with the lowest
-cross-entropy per character wins, unless even that is far above what the language's
-own texts have.
+A model gives the probability of every letter, and of every word end, after up to three
+letters of its word.  Letters are taken as they are, in lower case, so that languages of
+any script differ by what they write.  The n-grams of each length lie in one array, sorted by
+hash, beside their log probability in every language; those not seen in training back off to
+the next shorter length.  The language with the lowest cross-entropy per character wins.
+Texts far above what held-back texts of that language reach are rejected.
 """
 
 from __future__ import annotations
 
-import string
 import sys
 import unicodedata
-import zlib
 from dataclasses import dataclass
 from types import SimpleNamespace
 
@@ -24,131 +22,157 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.llm import arrays
+from fleetlens.sources.scratch import Scratch
 
 UNDETERMINED = "und"
+ORDER = 4
 _DISCOUNT = 0.75
+#: N-grams rarer than this share of a language's letters are left to the shorter ones, so a
+#: language has ten million at most, however large the corpus is.
+RAREST = 1e-7
+_LEAST = np.log(2.0**-16)
+_MASKS = [np.uint64((1 << 16 * n) - 1) for n in range(ORDER + 1)]
+_LETTER = np.uint64(16)
 
 
-def letter_classes() -> np.ndarray:
-    """Class of every code point."""
-    classes = np.zeros(sys.maxunicode + 1, dtype=np.uint8)
+def letter_codes() -> np.ndarray:
+    """16-bit code of every letter in lower case; 0 for all other characters.
+
+    Letters beyond 16 bits share the codes of surrogates and of private use."""
+    codes = np.zeros(sys.maxunicode + 1, dtype=np.uint16)
     for code in range(sys.maxunicode + 1):
         if unicodedata.category(letter := chr(code))[0] == "L":
-            lower = letter.lower()
-            latin = lower in string.ascii_lowercase
-            classes[code] = ord(lower) - 96 if latin else 27 + zlib.crc32(lower.encode("utf-8", "replace")) % 37
-    return classes
+            lower = ord(letter.lower()[0])
+            codes[code] = lower if lower < 1 << 16 else 0xD800 + lower % 0x2100
+    return codes
 
 
-def text_keys(column, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Key of every letter and word end with up to three letters of its word before it,
+def text_keys(column, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every letter and word end with up to three letters of its word before it, 16 bits each,
     and the row each stands in."""
     texts = ["" if text is None else text for text in column.to_pylist()]
     joined = np.frombuffer("\n".join(["", *texts, ""]).encode("utf-32-le", "surrogatepass"), "<u4")
-    kinds = classes[joined]
+    letters = codes[joined]
     sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
     rows = np.concatenate([[0], np.repeat(np.arange(len(texts)), sizes)])
-    use = kinds > 0
-    use[1:] |= kinds[:-1] > 0
+    use = letters > 0
+    use[1:] |= letters[:-1] > 0
     use[0] = True
-    kinds, rows = kinds[use].astype(np.int32), rows[use]
-    before = [kinds]
-    for k in (1, 2, 3):
-        shifted = np.zeros_like(kinds)
-        shifted[k:] = kinds[:-k]
-        before.append(np.where(before[-1] > 0, shifted, 0) if k > 1 else shifted)
-    key = before[3] << 18 | before[2] << 12 | before[1] << 6 | kinds
-    return key[1:], rows[1:]
+    letters, rows = letters[use].astype(np.uint64), rows[use]
+    keys, before = letters.copy(), letters
+    for back in range(1, ORDER):
+        shifted = np.zeros_like(letters)
+        shifted[back:] = letters[:-back]
+        before = np.where(before > 0, shifted, 0) if back > 1 else shifted
+        keys |= before << np.uint64(16 * back)
+    return keys[1:], rows[1:]
 
 
 @dataclass
 class CharacterModels:
-    """Log probabilities by key (sorted) or, for keys not seen, by shorter context."""
+    """``grams``, ``logs``: for each length from 1, sorted hashes and their log probability in
+    every language.  ``contexts``, ``weights``: the same for what stands before the last letter,
+    with the logarithm of the weight of the next shorter length."""
 
     languages: list[str]
-    classes: np.ndarray
-    keys: np.ndarray
-    seen: np.ndarray
-    backoff: np.ndarray
-    shorter: np.ndarray
+    codes: np.ndarray
+    grams: list[np.ndarray]
+    logs: list[np.ndarray]
+    contexts: list[np.ndarray]
+    weights: list[np.ndarray]
     entropy: np.ndarray
     spread: np.ndarray
+    limit: np.ndarray
 
 
-def count_keys(docs: DataFrame, language_column: str, text_column: str, classes) -> DataFrame:
-    """``lang, key, n`` over all of ``docs``."""
+def count_keys(docs: DataFrame, codes) -> DataFrame:
+    """``lang, key, n, n_held`` over all of ``docs(lang, text, held_back)``: how often a key
+    occurs, and how often in texts held back."""
 
     def count(batches):
-        totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        totals: dict[tuple[str, bool], tuple[np.ndarray, np.ndarray]] = {}
         for batch in arrays.chunks(batches, "text"):
-            keys, rows = text_keys(batch.column("text"), classes.value)
-            names, which = np.unique(np.array(batch.column("lang").to_pylist(), dtype=str), return_inverse=True)
+            keys, rows = text_keys(batch.column("text"), codes.value)
+            kinds = list(zip(batch.column("lang").to_pylist(), batch.column("held_back").to_pylist()))
+            names = sorted(set(kinds))
+            which = np.array([names.index(kind) for kind in kinds])
             for k, name in enumerate(names):
                 new, times = np.unique(keys[which[rows] == k], return_counts=True)
                 old, before = totals.get(name, (new[:0], times[:0]))
                 every, at = np.unique(np.concatenate([old, new]), return_inverse=True)
                 totals[name] = every, np.bincount(at, np.concatenate([before, times]), len(every)).astype(np.int64)
-        for name, (keys, times) in totals.items():
-            yield pa.RecordBatch.from_arrays([pa.array([str(name)] * len(keys)), pa.array(keys), pa.array(times)],
-                                             names=["lang", "key", "n"])
+        for (name, held), (keys, times) in totals.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name] * len(keys), pa.string()), pa.array(keys.view(np.int64)), pa.array(times), pa.array(times * held)],
+                names=["lang", "key", "n", "n_held"])
 
-    return (
-        docs.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text"))
-        .filter("lang is not null and text is not null")
-        .mapInArrow(count, "lang string, key int, n long")
-        .groupBy("lang", "key").agg(F.sum("n").alias("n"))
-    )
+    return docs.mapInArrow(count, "lang string, key long, n long, n_held long").groupBy("lang", "key").agg(
+        F.sum("n").alias("n"), F.sum("n_held").alias("n_held"))
 
 
-def _smooth(counts: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Interpolated probabilities of ``counts`` (context, next) over ``lower``, and the
-    weight of ``lower`` in every context."""
-    total = counts.sum(axis=1, keepdims=True)
-    weight = np.where(total > 0, _DISCOUNT * (counts > 0).sum(axis=1, keepdims=True) / np.maximum(total, 1), 1.0)
-    return np.maximum(counts - _DISCOUNT, 0) / np.maximum(total, 1) + weight * lower, weight[:, 0]
+def build_models(languages: list[str], counted: dict[str, tuple[np.ndarray, np.ndarray]], codes: np.ndarray) -> CharacterModels:
+    """Models from the distinct keys of every language and how often each occurs.
 
+    As usual with this smoothing, a shorter n-gram counts as often as it continues different
+    longer ones."""
+    models = CharacterModels(languages, codes, [], [], [], [], *(np.zeros(len(languages)) for _ in range(2)), np.full(len(languages), 1.75))
+    own = {}
+    for language in languages:
+        own[language, ORDER] = counted[language]
+        for size in range(ORDER - 1, 0, -1):
+            own[language, size] = np.unique(own[language, size + 1][0] & _MASKS[size], return_counts=True)
+    shorter, lower = np.zeros(1, np.uint64), np.full((1, len(languages)), np.exp(_LEAST))
+    for size in range(1, ORDER + 1):
+        grams = np.unique(np.concatenate([np.zeros(0, np.uint64), *(own[language, size][0] for language in languages)]))
+        contexts, at = np.unique(grams >> _LETTER, return_inverse=True)
+        inner = np.searchsorted(shorter, grams & _MASKS[size - 1])
+        weights, shares = np.ones((len(contexts), len(languages))), np.zeros((len(grams), len(languages)))
+        for k, language in enumerate(languages):
+            keys, times = own[language, size]
+            place = np.searchsorted(contexts, keys >> _LETTER)
+            total, kinds = np.bincount(place, times, len(contexts)), np.bincount(place, minlength=len(contexts))
+            weights[:, k] = np.where(total > 0, _DISCOUNT * kinds / np.maximum(total, 1), 1.0)
+            shares[np.searchsorted(grams, keys), k] = (times - _DISCOUNT) / total[place]
+        lower, shorter = shares + weights[at] * lower[inner], grams
+        for table, values, hashes, logs in ((models.grams, models.logs, grams, lower), (models.contexts, models.weights, contexts, weights)):
+            hashes = arrays.mix64(hashes)
+            order = np.argsort(hashes)
+            table.append(hashes[order])
+            values.append(np.log(logs[order]).astype(np.float32))
+    for k, language in enumerate(languages):
+        keys, times = own[language, ORDER]
+        logs = np.log(lower[np.searchsorted(shorter, keys), k])
+        models.entropy[k] = -(times * logs).sum() / times.sum()
+        models.spread[k] = np.sqrt((times * (logs + models.entropy[k]) ** 2).sum() / times.sum())
+    return models
 
-def learn_languages(docs: DataFrame, language_column: str = "lang", text_column: str = "text") -> CharacterModels:
-    """Models of every language in ``docs``, counted over all its texts.
 
-    The driver receives one row per language and key, at most 2^24 a language and
-    in practice some ten thousands, however many documents there are.
-    """
-    classes = letter_classes()
-    counted = count_keys(docs, language_column, text_column, docs.sparkSession.sparkContext.broadcast(classes)).toArrow()
-    names = np.array(counted.column("lang").to_pylist(), dtype=str)
-    every_key, times = counted.column("key").to_numpy(), counted.column("n").to_numpy().astype(float)
-    languages = sorted(set(names.tolist()))
-    keys = np.unique(every_key)
-    tables = []
-    for language in languages:
-        own, n = every_key[names == language], times[names == language]
-        three = np.bincount(own & 0x3FFFF, minlength=1 << 18).astype(float)
-        two = np.bincount(np.flatnonzero(three) & 0xFFF, minlength=1 << 12).astype(float)
-        one = np.bincount(np.flatnonzero(two) & 0x3F, minlength=64).astype(float)
-        lower = _smooth(one.reshape(1, 64), np.full((1, 64), 1 / 64))[0]
-        lower = _smooth(two.reshape(64, 64), lower)[0]
-        lower = _smooth(three.reshape(4096, 64), np.tile(lower, (64, 1)))[0].reshape(-1)
-        total = np.bincount(own >> 6, n, 1 << 18)
-        kinds = np.bincount(own >> 6, minlength=1 << 18)
-        weight = np.where(total > 0, _DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-        count = np.zeros(len(keys))
-        count[np.searchsorted(keys, own)] = n
-        seen = np.log(np.maximum(count - _DISCOUNT, 0) / np.maximum(total[keys >> 6], 1) + weight[keys >> 6] * lower[keys & 0x3FFFF])
-        mean = -(count * seen).sum() / count.sum()
-        tables.append((seen, np.log(weight), np.log(lower), mean, np.sqrt((count * (seen + mean) ** 2).sum() / count.sum())))
-    seen, backoff, shorter, entropy, spread = (
-        np.array([t[k] for t in tables], dtype=np.float32).T for k in range(5)
-    ) if tables else (np.zeros(0, np.float32),) * 5
-    return CharacterModels(languages, classes, keys, seen, backoff, shorter, entropy, spread)
+def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of every key in a sorted table of hashes, and whether it is there."""
+    hashes = arrays.mix64(keys)
+    at = np.minimum(np.searchsorted(table, hashes), len(table) - 1)
+    return at, table[at] == hashes
+
+
+def log_probabilities(keys: np.ndarray, models: CharacterModels) -> np.ndarray:
+    """Log probability of every key in every language."""
+    out = np.zeros((len(keys), len(models.languages)), dtype=np.float32)
+    left = np.arange(len(keys))
+    for size in range(ORDER, 0, -1):
+        part = keys[left] & _MASKS[size]
+        at, seen = _find(models.grams[size - 1], part)
+        out[left[seen]] += models.logs[size - 1][at[seen]]
+        left, part = left[~seen], part[~seen]
+        at, seen = _find(models.contexts[size - 1], part >> _LETTER)
+        out[left[seen]] += models.weights[size - 1][at[seen]]
+    out[left] += np.float32(_LEAST)
+    return out
 
 
 def _cross_entropies(keys: np.ndarray, rows: np.ndarray, count: int, models: CharacterModels) -> tuple[np.ndarray, np.ndarray]:
     """Nats per key of every row in every language, and the number of keys."""
-    at = np.minimum(np.searchsorted(models.keys, keys), len(models.keys) - 1)
-    logs = models.seen[at]
-    new = np.flatnonzero(models.keys[at] != keys)
-    logs[new] = models.backoff[keys[new] >> 6] + models.shorter[keys[new] & 0x3FFFF]
+    distinct, at = np.unique(keys, return_inverse=True)
+    logs = log_probabilities(distinct, models)[at]
     sizes = np.bincount(rows, minlength=count)
     out = np.zeros((count, len(models.languages)))
     full = np.flatnonzero(sizes)
@@ -158,14 +182,72 @@ def _cross_entropies(keys: np.ndarray, rows: np.ndarray, count: int, models: Cha
     return out, sizes
 
 
-def identify_language(docs: DataFrame, models: CharacterModels, text_column: str = "text",
-                      margin: float = 0.75, deviations: float = 6.0) -> DataFrame:
+def _excess(nats: np.ndarray, sizes: np.ndarray, language: np.ndarray, models: CharacterModels) -> np.ndarray:
+    """Cross-entropy as a multiple of what the language's texts of that length have at most."""
+    usual = models.entropy[language] + 3 * models.spread[language] / np.sqrt(np.maximum(sizes, 1))
+    return nats / np.maximum(usual, 1e-9)
+
+
+def _highest_excess(docs: DataFrame, models: CharacterModels) -> dict[str, float]:
+    """For every language, the excess that one in a thousand of its texts in ``docs`` passes."""
+    shared = docs.sparkSession.sparkContext.broadcast(SimpleNamespace(**vars(models)))
+
+    def measure(batches):
+        known = shared.value
+        for batch in arrays.chunks(batches, "text"):
+            keys, rows = text_keys(batch.column("text"), known.codes)
+            nats, sizes = _cross_entropies(keys, rows, batch.num_rows, known)
+            names = batch.column("lang").to_pylist()
+            own = np.array([known.languages.index(name) if name in known.languages else -1 for name in names])
+            use = np.flatnonzero((own >= 0) & (sizes > 0))
+            excess = _excess(nats[use, own[use]], sizes[use], own[use], known)
+            yield pa.RecordBatch.from_arrays([pa.array([names[k] for k in use], pa.string()), pa.array(excess)], names=["lang", "excess"])
+
+    found = docs.mapInArrow(measure, "lang string, excess double").groupBy("lang").agg(F.percentile_approx("excess", 0.999, 10_000))
+    return dict(map(tuple, found.collect()))
+
+
+def learn_languages(docs: DataFrame, language_column: str = "lang", text_column: str = "text", slack: float = 1.5) -> CharacterModels:
+    """Models of every language in ``docs``, counted over all its texts.
+
+    How unlike its language a text may be is measured with models that don't know one text in
+    ten: ``slack`` times what all but one in a thousand of these keep below.  The driver gets
+    one row per language and n-gram, see ``RAREST``.
+    """
+    spark, codes = docs.sparkSession, letter_codes()
+    docs = docs.select(
+        F.col(language_column).cast("string").alias("lang"), F.col(text_column).alias("text"),
+        (F.pmod(F.xxhash64(text_column), F.lit(10)) == 0).alias("held_back"),
+    ).filter("lang is not null and text is not null")
+    scratch = Scratch(spark, "languages")
+    counts = scratch.save(count_keys(docs, spark.sparkContext.broadcast(codes)), "counts")
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    table = counts.join(totals, "lang").filter(F.col("n") >= F.col("total") * RAREST).drop("total").toArrow()
+    scratch.drop("counts")
+    names = table.column("lang").to_pandas().to_numpy(dtype=object)
+    keys, times, held = (table.column(c).to_numpy() for c in ("key", "n", "n_held"))
+    every, known = {}, {}
+    for language in sorted(set(names)):
+        own = names == language
+        every[language] = keys[own].view(np.uint64), times[own]
+        rest = own & (times > held)
+        if rest.any():
+            known[language] = keys[rest].view(np.uint64), (times - held)[rest]
+    models = build_models(list(every), every, codes)
+    if known:
+        highest = _highest_excess(docs.filter("held_back"), build_models(list(known), known, codes))
+        for k, language in enumerate(models.languages):
+            models.limit[k] = slack * highest.get(language, models.limit[k] / slack)
+    return models
+
+
+def identify_language(docs: DataFrame, models: CharacterModels, text_column: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``rejected``.
 
-    ``score`` is the share of the chosen language in the likelihoods of all.
-    ``rejected`` marks texts without letters, and texts whose cross-entropy exceeds
-    that of the language's training texts by ``margin`` (a share of it) and
-    ``deviations`` standard errors for their length.
+    ``score`` is the share of the chosen language in the likelihoods of all, for a text of the
+    same cross-entropies and at most 100 letters: longer ones would nearly all score 1.
+    ``rejected`` marks texts without letters, and texts less like the language than its own
+    held-back texts were (see ``learn_languages``).
 
     * Null or empty text, or no letter: ``und``, score 0, rejected.
     * No language learned: ``und`` for every text.
@@ -179,17 +261,17 @@ def identify_language(docs: DataFrame, models: CharacterModels, text_column: str
     def identify(batches):
         known = shared.value
         for batch in arrays.chunks(batches, text_column):
-            keys, rows = text_keys(batch.column(text_column), known.classes)
+            keys, rows = text_keys(batch.column(text_column), known.codes)
             count = batch.num_rows
             if known.languages:
                 nats, sizes = _cross_entropies(keys, rows, count, known)
                 best = nats.argmin(axis=1)
                 least = nats[np.arange(count), best]
                 score = 1 / np.exp(-(nats - least[:, None]) * np.minimum(sizes, 100)[:, None]).sum(axis=1)
-                limit = known.entropy[best] * (1 + margin) + deviations * known.spread[best] / np.sqrt(np.maximum(sizes, 1))
+                far = _excess(least, sizes, best, known) > known.limit[best]
                 names = np.array([*known.languages, UNDETERMINED], dtype=object)
                 best = np.where(sizes > 0, best, len(known.languages))
-                rejected = (sizes == 0) | (least > limit)
+                rejected = (sizes == 0) | far
                 score = np.where(sizes > 0, score, 0.0)
             else:
                 names, best = np.array([UNDETERMINED], dtype=object), np.zeros(count, dtype=int)

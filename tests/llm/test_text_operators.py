@@ -236,6 +236,33 @@ def test_languages_of_held_out_texts(spark):
     assert {row.text for row in rows if row.rejected} == {None, "", "12 !? 😀"}
 
 
+def test_languages_of_one_script_and_foreign_texts(spark):
+    # Two invented languages in Georgian letters, whose words share no three letters in a row.
+    draw = np.random.default_rng(6)
+    syllables = {"aa": ["\u10d0\u10d1", "\u10d2\u10d3", "\u10d4\u10d5"], "bb": ["\u10d1\u10d0", "\u10d3\u10d2", "\u10d5\u10d4"]}
+
+    def text(lang, words=30):
+        return " ".join("".join(draw.choice(syllables[lang], size=3)) for _ in range(words))
+
+    rows = [(text(lang), lang) for lang in ["aa", "bb"] * 60]
+    models = language_id.learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    asked = {text(lang, words): lang for lang in ["aa", "bb"] * 20 for words in (3, 30)}
+    foreign = ["The lamp is on the table", "\u0416\u0438\u043b \u0431\u044b\u043b \u043a\u043e\u0442"]
+    out = language_id.identify_language(spark.createDataFrame([(t,) for t in [*asked, *foreign]], "text string"), models)
+    rows = {row.text: row for row in out.collect()}
+    assert all(rows[t].lang_pred == lang and not rows[t].rejected for t, lang in asked.items())
+    assert all(rows[t].rejected for t in foreign)
+
+
+def test_probabilities_of_what_may_follow_sum_to_one():
+    keys = np.array([0x61, 0x610062, 0x6100620063, 0x610062006300, 0x61006200630064, 0x62], np.uint64)
+    models = language_id.build_models(["xx"], {"xx": (keys, np.array([5, 3, 2, 1, 1, 2]))}, np.zeros(1, np.uint16))
+    every = np.arange(1 << 16, dtype=np.uint64)
+    for before in (0, 0x61, 0x610062, 0x6100620063, 0x7A0062):
+        logs = language_id.log_probabilities(every | np.uint64(before << 16), models)
+        assert abs(np.exp(logs.astype(float)).sum() - 1) < 1e-4
+
+
 def test_toxicity_of_held_out_texts():
     # Neutral filler words; "grubling" with any ending stands for an insult.
     draw = np.random.default_rng(11)
