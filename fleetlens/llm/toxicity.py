@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from fleetlens.llm import arrays
 
 WINDOW, STRIDE = 24, 12
-_WORD_BITS, _CHAR_BITS, _SIZE, _STATE = 13, 14, 8, 8
+_WORD_BITS, _CHAR_BITS, _SIZE, _STATE = 16, 14, 8, 8
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[b for b in range(128) if not chr(b).isalnum()]] = True
 
@@ -141,12 +141,28 @@ def _gradients(weights: dict, inputs: np.ndarray, forms: np.ndarray, labels: np.
     return grads, d_inputs
 
 
+def word_evidence(words: np.ndarray, forms: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """For every word bucket, the log ratio of its share among toxic texts to that among others.
+
+    One text of each kind is taken off first, so a word that a single text has says nothing."""
+    rows = np.repeat(np.arange(len(toxic)), np.diff(first))
+    seen, holders = np.divmod(np.unique(words[forms] * len(toxic) + rows), len(toxic))
+    shares = []
+    for kind in (toxic, ~toxic):
+        held = np.bincount(seen[kind[holders]], minlength=1 << _WORD_BITS)
+        shares.append(np.maximum(held - 1, 0) / kind.sum() + 1 / len(toxic))
+    return np.log(shares[0] / shares[1]).astype(np.float32)
+
+
 def train(texts: list[str], labels: list[int], steps: int = 160, batch: int = 128, rate: float = 0.01,
           seed: int = 7) -> dict[str, np.ndarray]:
     """Weights learned from labelled texts.
 
     A text's label stands for its most toxic window: training takes the highest window of
-    every text, scored anew every second round, and random windows in the first two.
+    every text, scored anew every second round, and in the first two that whose words tell most.
+
+    Word vectors start with what the labels tell of each word, see ``word_evidence``.  A few
+    dozen toxic texts are too few to find the words that matter by descent alone.
     """
     weights = new_weights(seed)
     draw = np.random.default_rng(seed)
@@ -154,14 +170,16 @@ def train(texts: list[str], labels: list[int], steps: int = 160, batch: int = 12
     windows, rows = _windows(first)
     if not len(rows) or len(set(labels)) < 2:
         return weights
-    forms = np.append(forms, len(words))[windows]
     targets = np.array(labels, dtype=np.float32)
+    evidence = word_evidence(words, forms, first, targets > 0)
+    weights["words"][:, 0] = evidence
+    forms = np.append(forms, len(words))[windows]
     sizes = np.diff(np.append(begins, len(chars)))
     moments = {name: [np.zeros_like(value), np.zeros_like(value)] for name, value in weights.items()}
     step = 0
     for turn in range(max(4, steps * batch // len(texts))):
         if turn < 2:
-            score = draw.random(len(rows))
+            score = np.append(evidence[words], 0)[forms].sum(axis=1)
         elif turn % 2 == 0:
             inputs = _inputs(weights, words, chars, begins)
             score = np.concatenate([_forward(weights, inputs, part)[0] for part in np.array_split(forms, 1 + len(forms) // 4096)])

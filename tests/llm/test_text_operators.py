@@ -283,3 +283,53 @@ def test_toxicity_of_held_out_texts():
     assert scores[200:].tolist() == [0, 0, 0]
     digest = hashlib.sha1(toxicity.score_texts(weights, pa.array(asked)).round(4).tobytes()).hexdigest()
     assert digest == hashlib.sha1(scores[:200].round(4).tobytes()).hexdigest()
+
+
+def test_words_tell_what_several_texts_share():
+    # Made up: "snorfer" stands for an insult that three of four toxic texts share.
+    texts = ["snorfer a b", "b snorfer snorfer", "snorfer c", "d", "a e", "a b", "a f", "a g", "h b", None]
+    toxic = np.array([True] * 4 + [False] * 6)
+    words, _, _, forms, first = toxicity._text_words(pa.array(texts))
+    got = toxicity.word_evidence(words, forms, first, toxic)[words[forms]]
+    flat = [word for text in texts for word in (text or "").split()]
+    for word, value in zip(flat, got):
+        held = [sum(word in (t or "").split() for t, own in zip(texts, toxic) if own == kind) for kind in (True, False)]
+        want = np.log((max(held[0] - 1, 0) / 4 + 0.1) / (max(held[1] - 1, 0) / 6 + 0.1))
+        assert abs(value - want) < 1e-5
+    assert got[flat.index("snorfer")] > 1.5 and got[flat.index("d")] == 0 > got[flat.index("a")]
+
+
+def test_few_labelled_texts_suffice(spark, mid_dir):
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{mid_dir}/labels.parquet").filter("toxic is not null")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    weights = toxicity.learn_toxicity(docs, labels.filter(~held_out))
+    asked = docs.join(labels.filter(held_out).select("doc_id", "toxic"), "doc_id")
+    rows = toxicity.score_toxicity(asked, weights).select("toxic", "score").collect()
+    toxic, clean = ([row.score >= 0.7 for row in rows if row.toxic == kind] for kind in (1, 0))
+    assert np.mean(toxic) > 0.5 and np.mean(clean) < 0.05
+
+
+def test_gradients_match_finite_differences():
+    draw = np.random.default_rng(2)
+    weights = {name: value.astype(float) for name, value in toxicity.new_weights(3).items()}
+    inputs = np.vstack([draw.normal(size=(9, 16)), np.zeros((1, 16))])
+    forms = draw.integers(10, size=(4, toxicity.WINDOW))
+    forms[:, 0] = 1
+    labels = np.array([0.0, 1.0, 1.0, 0.0])
+
+    def loss():
+        logits = toxicity._forward(weights, inputs, forms)[0].astype(float)
+        return (np.logaddexp(0, logits) - labels * logits).mean()
+
+    grads, _ = toxicity._gradients(weights, inputs, forms, labels)
+    for name in ("ahead_in", "ahead_state", "back_state", "back_bias", "attention", "out", "bias"):
+        flat, step = weights[name].reshape(-1), 1e-2
+        at = int(np.abs(grads[name]).reshape(-1).argmax())
+        before = flat[at]
+        flat[at] = before + step
+        above = loss()
+        flat[at] = before - step
+        below = loss()
+        flat[at] = before
+        assert abs((above - below) / (2 * step) - grads[name].reshape(-1)[at]) < 1e-3 + 0.02 * abs(grads[name]).max()
