@@ -322,3 +322,19 @@ def test_nearby_density_of_world_wide_boxes(spark):
         inside = [(-len(owners[c]), -n, *c) for c, n in count.items() if n > 5
                   and min(lats) - 0.08 <= c[0] <= max(lats) + 0.08 and min(lons) - 0.08 <= c[1] <= max(lons) + 0.08]
         assert sorted(got.get(device, [])) == sorted(inside)[:10], device
+
+
+def test_wide_boxes_read_few_cells(spark):
+    """What a box reads follows the limit, not the number of cells inside it or on its edge."""
+    from fleetlens.operators.density import nearby_cells
+
+    spots = spark.range(60 * 60).select(
+        F.lit("van").alias("device_id"), (10 + F.floor(F.col("id") / 60) * 0.05).alias("latitude"),
+        (70 + F.col("id") % 60 * 0.05).alias("longitude"), F.explode(F.sequence(F.lit(0), F.col("id") * 37 % 11)).alias("again"))
+    corners = [(f"bus-{k}", lat, lon) for k in range(20) for lat, lon in ((1.0, 1.0), (11.5 + k * 0.05, 71.5 + k * 0.05))]
+    points = spots.drop("again").unionByName(spark.createDataFrame(corners, "device_id string, latitude double, longitude double"))
+    points = points.withColumn("gps_time", F.lit(T0))
+    per_box = {r["device_id"]: r["count"] for r in nearby_cells(points, limit=10).groupBy("device_id").count().collect()}
+    assert len(per_box) == 21 and 10 <= min(per_box.values()) and max(per_box.values()) <= 100
+    everything = nearby_cells(points).groupBy("device_id").count().agg(F.min("count")).first()[0]
+    assert everything > 900
