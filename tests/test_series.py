@@ -1,5 +1,6 @@
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -30,6 +31,18 @@ def test_with_previous_equals_plain_lag(spark):
     assert sorted(got.select(*want.columns).collect()) == sorted(want.collect())
 
 
+@pytest.mark.parametrize("chunk_seconds", [5, 60, 86400])
+def test_runs_equal_a_plain_running_count(spark, chunk_seconds):
+    df = spark.createDataFrame(_rows(), "device_id string, event_id long, gps_time timestamp, v double")
+    order = ["gps_time", "event_id"]
+    got = with_previous(df, "device_id", order, ["v"], chunk_seconds=chunk_seconds, gap_seconds=6)
+    w = Window.partitionBy("device_id").orderBy(*order)
+    gap = F.unix_micros("gps_time") - F.unix_micros(F.lag("gps_time").over(w))
+    want = df.withColumn("prev_v", F.lag("v").over(w)).withColumn("new", F.coalesce(gap > 6_000_000, F.lit(True)).cast("long")).withColumn(
+        "_run", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0))).drop("new")
+    assert sorted(got.select(*want.columns).collect()) == sorted(want.collect())
+
+
 def test_segment_trips_equal_plain_windows(spark):
     df = spark.createDataFrame(_rows(), "device_id string, event_id long, gps_time timestamp, v double")
     points = df.select("device_id", "event_id", "gps_time", F.col("v").alias("device_speed"),
